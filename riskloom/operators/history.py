@@ -9,6 +9,7 @@ are ``count_if`` style sums, never per-group Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ class Measure:
     name: str
     kind: str
     source: str | None = None
-    predicate: Column | None = None
+    predicate: Callable[[], Column] | None = None
     cast: str | None = None
 
     def column(self) -> Column:
@@ -34,7 +35,7 @@ class Measure:
         if self.kind == "count":
             c = F.count(src)
         elif self.kind == "count_if":
-            c = F.sum(F.when(self.predicate, 1).otherwise(0))
+            c = F.sum(F.when(self.predicate(), 1).otherwise(0))
         elif self.kind == "sum":
             # A sum of nothing is 0, so a later ratio sees a number.
             c = F.coalesce(F.sum(nan_to_null(src)), F.lit(0))
@@ -51,17 +52,17 @@ class Measure:
         return c.alias(self.name)
 
 
-def rollup_history(df: DataFrame, measures: list[Measure], derived: dict[str, Column] | None = None,
-                   key: str = KEY) -> DataFrame:
+def rollup_history(df: DataFrame, measures: list[Measure],
+                   derived: dict[str, Callable[[], Column]] | None = None, key: str = KEY) -> DataFrame:
     """Group by ``key``, compute the measures, then add ratios of them."""
     out = df.groupBy(key).agg(*[m.column() for m in measures])
     if derived:
-        out = out.select("*", *[v.alias(k) for k, v in derived.items()])
+        out = out.select("*", *[v().alias(k) for k, v in derived.items()])
     return out
 
 
-def _is(col: str, value: str) -> Column:
-    return F.col(col).eqNullSafe(F.lit(value))
+def _is(col: str, value: str) -> Callable[[], Column]:
+    return lambda: F.col(col).eqNullSafe(F.lit(value))
 
 
 BUREAU_MEASURES = [
@@ -80,8 +81,8 @@ BUREAU_MEASURES = [
     Measure("BUREAU_COUNT_PROLONGED", "sum", "CNT_CREDIT_PROLONG", cast="long"),
 ]
 BUREAU_DERIVED = {
-    "BUREAU_DEBT_TO_CREDIT_RATIO": ratio("BUREAU_TOTAL_AMT_DEBT", "BUREAU_TOTAL_AMT_CREDIT"),
-    "BUREAU_ACTIVE_LOAN_RATIO": ratio("BUREAU_ACTIVE_LOANS", "BUREAU_LOAN_COUNT"),
+    "BUREAU_DEBT_TO_CREDIT_RATIO": lambda: ratio("BUREAU_TOTAL_AMT_DEBT", "BUREAU_TOTAL_AMT_CREDIT"),
+    "BUREAU_ACTIVE_LOAN_RATIO": lambda: ratio("BUREAU_ACTIVE_LOANS", "BUREAU_LOAN_COUNT"),
 }
 
 PREVIOUS_MEASURES = [
@@ -98,20 +99,20 @@ PREVIOUS_MEASURES = [
     Measure("PREV_COUNT_REVOLVING", "count_if", predicate=_is("NAME_CONTRACT_TYPE", "Revolving loans")),
 ]
 PREVIOUS_DERIVED = {
-    "PREV_APPROVAL_RATE": ratio("PREV_APPROVED_COUNT", "PREV_APPLICATION_COUNT"),
-    "PREV_REFUSAL_RATE": ratio("PREV_REFUSED_COUNT", "PREV_APPLICATION_COUNT"),
+    "PREV_APPROVAL_RATE": lambda: ratio("PREV_APPROVED_COUNT", "PREV_APPLICATION_COUNT"),
+    "PREV_REFUSAL_RATE": lambda: ratio("PREV_REFUSED_COUNT", "PREV_APPLICATION_COUNT"),
 }
 
 INSTALLMENT_MEASURES = [
     Measure("INST_COUNT", "count", "SK_ID_PREV"),
     Measure("INST_AVG_DELAY_DAYS", "mean", "PAYMENT_DELAY_DAYS"),
     Measure("INST_MAX_DELAY_DAYS", "max", "PAYMENT_DELAY_DAYS", cast="double"),
-    Measure("INST_COUNT_LATE_PAYMENTS", "count_if", predicate=F.col("PAYMENT_DELAY_DAYS") > 0),
+    Measure("INST_COUNT_LATE_PAYMENTS", "count_if", predicate=lambda: F.col("PAYMENT_DELAY_DAYS") > 0),
     Measure("INST_AVG_SHORTFALL", "mean", "PAYMENT_SHORTFALL"),
     Measure("INST_MAX_SHORTFALL", "max", "PAYMENT_SHORTFALL", cast="double"),
     Measure("INST_TOTAL_SHORTFALL", "sum", "PAYMENT_SHORTFALL", cast="double"),
 ]
-INSTALLMENT_DERIVED = {"INST_LATE_PAYMENT_RATE": ratio("INST_COUNT_LATE_PAYMENTS", "INST_COUNT")}
+INSTALLMENT_DERIVED = {"INST_LATE_PAYMENT_RATE": lambda: ratio("INST_COUNT_LATE_PAYMENTS", "INST_COUNT")}
 
 # Columns of the lighter feature set that each rollup keeps.
 COMPACT_COLUMNS = {

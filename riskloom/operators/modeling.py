@@ -58,6 +58,8 @@ class FeatureModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPara
 class PrepareModel(Transformer, _StateParams, DefaultParamsReadable, DefaultParamsWritable):
     """Exactly the training feature columns, in order, as finite doubles (absent ones 0).
 
+    Other columns pass through in front of them, so keys and labels survive.
+
     With standardization statistics it also centres and scales each column
     (population std; a column with std 0 stays 0).
     """
@@ -75,7 +77,7 @@ class PrepareModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPara
         feats = s["features"]
         scale = s.get("scale")
         have = set(df.columns)
-        keep = [q(c) for c in df.columns if c in (KEY, LABEL, "weight") or c in s.get("keep", [])]
+        keep = [q(c) for c in df.columns if c not in set(feats)]
         cols = []
         for i, c in enumerate(feats):
             x = finite_or_zero(q(c)) if c in have else F.lit(0.0)
