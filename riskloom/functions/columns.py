@@ -30,10 +30,31 @@ SERVING_TIER_CUTS = (0.30, 0.60)
 DEFAULT_DECISION_THRESHOLD = 0.5
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier (backticks doubled inside)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double_literal(x: float) -> str:
+    """A finite float as an exact SQL double literal."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def finite_or_zero_sql(name: str) -> str:
+    """SQL text of ``finite_or_zero`` over one named column.
+
+    Wide stages build hundreds of these; one parsed expression per column is
+    much cheaper to construct than a tree of Column calls, and Catalyst turns
+    both into the same plan.
+    """
+    v = f"CAST({quoted(name)} AS DOUBLE)"
+    return f"CASE WHEN {v} IS NULL OR isnan({v}) OR abs({v}) = CAST('Infinity' AS DOUBLE) THEN 0.0D ELSE {v} END"
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes SQL NULL; every other value passes unchanged."""
     c = col(c)
@@ -56,7 +77,9 @@ def ratio(a: str | Column, b: str | Column) -> Column:
 
 def finite_or_zero(c: str | Column) -> Column:
     """NULL, NaN and +/-infinity become 0.0."""
-    c = col(c).cast("double")
+    if isinstance(c, str):
+        return F.expr(finite_or_zero_sql(c))
+    c = c.cast("double")
     bad = c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
     return F.when(bad, F.lit(0.0)).otherwise(c)
 

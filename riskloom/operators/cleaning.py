@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import EMPLOYMENT_SENTINEL, UNKNOWN_LEVEL, finite_or_zero, sentinel_to_null
+from riskloom.functions.columns import (
+    EMPLOYMENT_SENTINEL,
+    UNKNOWN_LEVEL,
+    finite_or_zero,
+    finite_or_zero_sql,
+    quoted,
+    sentinel_to_null,
+)
 from riskloom.operators.features import YEAR_COLUMNS, years_expressions
 from riskloom.operators.ordering import approx_quantiles, exact_quantiles
 from riskloom.sources.tables import KEY, LABEL
@@ -42,7 +49,7 @@ _NAME_SPACES = re.compile(r"\s+")
 
 
 def q(name: str) -> Column:
-    return F.col(f"`{name}`")
+    return F.expr(quoted(name))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -339,7 +346,8 @@ def fit_cleaning(df: DataFrame, approximate: bool = False, max_levels: int = MAX
 def zero_non_finite(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     """NULL, NaN and infinities become 0 in every numeric column not excluded."""
     num = set(numeric_columns(df))
-    return df.select(*[finite_or_zero(q(c)).alias(c) if (c in num and c not in exclude) else q(c) for c in df.columns])
+    return df.selectExpr(*[f"{finite_or_zero_sql(c)} AS {quoted(c)}" if (c in num and c not in exclude) else quoted(c)
+                           for c in df.columns])
 
 
 def align_features(df: DataFrame, feature_columns: list[str], strict: bool = False,

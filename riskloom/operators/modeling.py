@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import finite_or_zero
-from riskloom.operators.cleaning import _StateParams, numeric_columns, q
+from riskloom.functions.columns import double_literal, finite_or_zero_sql, quoted
+from riskloom.operators.cleaning import _StateParams, numeric_columns
 from riskloom.operators.features import application_features
 from riskloom.operators.metrics import curve_summary
 from riskloom.sources.tables import KEY, LABEL
@@ -77,15 +77,16 @@ class PrepareModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPara
         feats = s["features"]
         scale = s.get("scale")
         have = set(df.columns)
-        keep = [q(c) for c in df.columns if c not in set(feats)]
+        fset = set(feats)
+        keep = [quoted(c) for c in df.columns if c not in fset]
         cols = []
         for i, c in enumerate(feats):
-            x = finite_or_zero(q(c)) if c in have else F.lit(0.0)
+            x = finite_or_zero_sql(c) if c in have else "0.0D"
             if scale:
                 mean, std = scale[i]
-                x = F.lit(0.0) if not std else (x - F.lit(mean)) / F.lit(std)
-            cols.append(x.alias(c))
-        return df.select(*keep, *cols)
+                x = "0.0D" if not std else f"(({x}) - {double_literal(mean)}) / {double_literal(std)}"
+            cols.append(f"{x} AS {quoted(c)}")
+        return df.selectExpr(*keep, *cols)
 
 
 def feature_columns(df: DataFrame) -> list[str]:
@@ -95,8 +96,8 @@ def feature_columns(df: DataFrame) -> list[str]:
 
 def population_stats(df: DataFrame, cols: list[str]) -> list[tuple[float, float]]:
     """Mean and population std of each column, from one aggregate row."""
-    row = df.agg(*[F.avg(finite_or_zero(q(c))).alias(f"m{i}") for i, c in enumerate(cols)],
-                 *[F.stddev_pop(finite_or_zero(q(c))).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    row = df.selectExpr(*[f"avg({finite_or_zero_sql(c)}) AS m{i}" for i, c in enumerate(cols)],
+                        *[f"stddev_pop({finite_or_zero_sql(c)}) AS s{i}" for i, c in enumerate(cols)]).first()
     return [(float(row[f"m{i}"] or 0.0), float(row[f"s{i}"] or 0.0)) for i in range(len(cols))]
 
 

@@ -92,7 +92,9 @@ def train_models(spark: SparkSession, base: str) -> str:
     attached = attached_applications(spark, base)
     population = cleaning.drop_level(attached)
     split = _materialize(splitting.stratified_split(population.select(KEY, LABEL)), os.path.join(root, "split"))
-    labelled = attached.join(split.select(KEY, "split"), KEY, "inner")
+    # Written once: the cleaning fit below reads it several times, and each read
+    # would otherwise recompute the three history roll-ups and their joins.
+    labelled = _materialize(attached.join(split.select(KEY, "split"), KEY, "inner"), os.path.join(root, "labelled"))
     train_raw = labelled.where(F.col("split") == "train").drop("split")
     test_raw = labelled.where(F.col("split") == "test").drop("split")
 
