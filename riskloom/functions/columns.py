@@ -40,6 +40,24 @@ def double_literal(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 
 
+def sql_literal(v) -> str:
+    """A Python string, int, float or bool as SQL text of the literal ``F.lit`` would make.
+
+    Strings travel as hex-encoded UTF-8, so no character needs escaping.
+    """
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v) if -(2 ** 31) <= v < 2 ** 31 else f"{v}L"
+    if isinstance(v, float):
+        return double_literal(v)
+    if isinstance(v, str):
+        return f"CAST(X'{v.encode('utf-8').hex()}' AS STRING)"
+    raise TypeError(f"no SQL literal for {type(v).__name__}")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -31,6 +31,7 @@ from riskloom.functions.columns import (
     finite_or_zero_sql,
     quoted,
     sentinel_to_null,
+    sql_literal,
 )
 from riskloom.operators.features import YEAR_COLUMNS, years_expressions
 from riskloom.operators.ordering import approx_quantiles, exact_quantiles
@@ -251,49 +252,51 @@ class CleaningModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPar
             column, value = s["drop_level"]
             df = drop_level(df, column, value)
         years = years_expressions(df)
+        # The year columns are derived first, so every later expression names a column.
+        df = df.select(*[q(c) for c in df.columns if c not in YEAR_COLUMNS], *[v.alias(k) for k, v in years.items()])
         caps = s["caps"]
         medians = {c: m for c, m in s["medians"]}
         modes = {c: m for c, m in s["modes"]}
         binary = s["binary"]
         onehot = s["onehot"]
-        base: list[Column] = []
-        flags: list[Column] = []
-        dummies: list[Column] = []
+        base: list[str] = []
+        flags: list[str] = []
+        dummies: list[str] = []
         for c in df.columns:
-            if c in YEAR_COLUMNS:
-                continue
-            base.append(self._column(c, q(c), caps, medians, modes, binary, onehot, flags, dummies))
-        for day, year in YEAR_COLUMNS.items():
-            if year in years:
-                base.append(self._column(year, years[year], caps, medians, modes, binary, onehot, flags, dummies))
-        out = df.select(*[x for x in base if x is not None], *flags, *dummies)
+            x = self._column(c, caps, medians, modes, binary, onehot, flags, dummies)
+            if x is not None:
+                base.append(x)
+        out = df.selectExpr(*base, *flags, *dummies)
         names = [sanitize_name(c) for c in out.columns]
         _check_unique(names)
         return out.toDF(*names)
 
     @staticmethod
-    def _column(name, expr, caps, medians, modes, binary, onehot, flags, dummies):
+    def _column(name, caps, medians, modes, binary, onehot, flags, dummies):
+        """SQL text of one cleaned column; missing flags and level indicators are appended."""
+        expr = quoted(name)
         if caps.get(name) is not None:
-            expr = F.when(expr > F.lit(caps[name]), F.lit(caps[name])).otherwise(expr)
+            cap = sql_literal(caps[name])
+            expr = f"CASE WHEN {expr} > {cap} THEN {cap} ELSE {expr} END"
         if name in medians:
-            flags.append(F.when(expr.isNull(), 1).otherwise(0).alias(name + MISSING_SUFFIX))
+            flags.append(f"CASE WHEN ({expr}) IS NULL THEN 1 ELSE 0 END AS {quoted(name + MISSING_SUFFIX)}")
             if medians[name] is not None:
-                expr = F.coalesce(expr.cast("double"), F.lit(float(medians[name])))
+                expr = f"coalesce(CAST({expr} AS DOUBLE), {sql_literal(float(medians[name]))})"
         if name in modes:
-            flags.append(F.when(expr.isNull(), 1).otherwise(0).alias(name + MISSING_SUFFIX))
+            flags.append(f"CASE WHEN ({expr}) IS NULL THEN 1 ELSE 0 END AS {quoted(name + MISSING_SUFFIX)}")
             if modes[name] is not None:
-                expr = F.coalesce(expr, F.lit(modes[name]))
+                expr = f"coalesce({expr}, {sql_literal(modes[name])})"
         if name in binary:
             levels = binary[name]
-            code = F.when(expr == F.lit(levels[0]), F.lit(0))
+            code = f"WHEN ({expr}) = {sql_literal(levels[0])} THEN 0"
             if len(levels) > 1:
-                code = code.when(expr == F.lit(levels[1]), F.lit(1))
-            return code.otherwise(F.lit(None).cast("int")).alias(name)
+                code += f" WHEN ({expr}) = {sql_literal(levels[1])} THEN 1"
+            return f"CASE {code} ELSE CAST(NULL AS INT) END AS {quoted(name)}"
         if name in onehot:
             for lv in onehot[name][1:]:
-                dummies.append(expr.eqNullSafe(F.lit(lv)).cast("int").alias(f"{name}_{lv}"))
+                dummies.append(f"CAST(({expr}) <=> {sql_literal(lv)} AS INT) AS {quoted(f'{name}_{lv}')}")
             return None
-        return expr.alias(name)
+        return f"{expr} AS {quoted(name)}"
 
 
 def align_input(df: DataFrame, schema_json: str | None) -> DataFrame:

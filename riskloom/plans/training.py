@@ -84,7 +84,7 @@ def _grow_boosted(spark: SparkSession, train_vec: DataFrame, valid_vec: DataFram
 
 def train_models(spark: SparkSession, base: str) -> str:
     """Fit both models on ``base``'s tables (or reuse an earlier fit of the same files)."""
-    fp = input_fingerprint([tables.table_path(base, t) for t in TRAINING_TABLES])
+    fp = input_fingerprint(spark, [tables.table_path(base, t) for t in TRAINING_TABLES])
     root = artefact_folder(spark, "training", fp)
     done = os.path.join(root, "summary")
     if _exists(spark, os.path.join(done, "_SUCCESS")):

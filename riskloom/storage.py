@@ -33,23 +33,27 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-def input_fingerprint(paths: list[str]) -> str:
-    """A short digest of the input files' paths, sizes and modification times.
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of each input's path, total bytes, file count and modification time.
 
     Fitted artefacts are stored under it, so a job reuses a model fitted on the
-    same inputs and refits when they change.
+    same inputs and refits when they change. The figures come from Hadoop's
+    FileSystem in a few calls per input, so the digest costs the same on local
+    disk, HDFS or object stores however many files a table has.
     """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
     h = hashlib.sha256()
     for p in sorted(paths):
         h.update(p.encode())
-        if os.path.isdir(p):
-            for dirpath, _, files in sorted(os.walk(p)):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(dirpath, f))
-                    h.update(f"{f}:{st.st_size}:{int(st.st_mtime)}".encode())
-        elif os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{int(st.st_mtime)}".encode())
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        summary = fs.getContentSummary(path)
+        mtime = fs.getFileStatus(path).getModificationTime()
+        h.update(f"{summary.getLength()}:{summary.getFileCount()}:{mtime // 1000}".encode())
     return h.hexdigest()[:16]
 
 
