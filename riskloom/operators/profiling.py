@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import EMPLOYMENT_SENTINEL, UNKNOWN_LEVEL, years_from_days
+from riskloom.functions.columns import EMPLOYMENT_SENTINEL, UNKNOWN_LEVEL, quoted, sql_literal, years_from_days
 from riskloom.operators.cleaning import _long_numeric, numeric_columns, q, string_columns
 from riskloom.operators.metrics import equal_width_histogram
 from riskloom.operators.ordering import approx_quantiles, exact_quantiles, top_k
@@ -32,18 +32,28 @@ def _is_missing(df: DataFrame, c: str):
     return q(c).isNull()
 
 
+def _missing_sql(df: DataFrame, c: str) -> str:
+    """SQL text of ``_is_missing``."""
+    t = df.schema[c].dataType
+    if isinstance(t, (T.DoubleType, T.FloatType)):
+        return f"({quoted(c)} IS NULL OR isnan({quoted(c)}))"
+    return f"({quoted(c)} IS NULL)"
+
+
 def _one_row_to_long(df: DataFrame, exprs: dict[str, list], names: list[str]) -> DataFrame:
-    """Aggregate ``exprs`` (column -> list of aggregates) in one pass, then one row per column."""
+    """Aggregate ``exprs`` (column -> list of aggregates, as Columns or SQL text) in one
+    pass, then one row per column."""
     flat = []
     for i, (c, aggs) in enumerate(exprs.items()):
         for j, a in enumerate(aggs):
-            flat.append(a.alias(f"_{i}_{j}"))
+            flat.append(F.expr(f"{a} AS _{i}_{j}") if isinstance(a, str) else a.alias(f"_{i}_{j}"))
     row = df.agg(*flat)
     structs = [
-        F.struct(F.lit(c).alias("column"), *[F.col(f"_{i}_{j}").alias(names[j]) for j in range(len(aggs))])
+        "named_struct('column', " + sql_literal(c) + "".join(
+            f", {sql_literal(names[j])}, _{i}_{j}" for j in range(len(aggs))) + ")"
         for i, (c, aggs) in enumerate(exprs.items())
     ]
-    return row.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
+    return row.selectExpr(f"explode(array({', '.join(structs)})) AS _r").select("_r.*")
 
 
 def schema_profile(df: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
@@ -67,8 +77,8 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
 def missing_profile(df: DataFrame) -> DataFrame:
     """Columns with a missing value, most missing first (rank ties by name)."""
     cols = df.columns
-    per = _one_row_to_long(df, {c: [F.sum(F.when(_is_missing(df, c), 1).otherwise(0)).cast("long"),
-                                    F.count(F.lit(1))] for c in cols}, ["missing_count", "_n"])
+    per = _one_row_to_long(df, {c: [f"CAST(sum(CASE WHEN {_missing_sql(df, c)} THEN 1 ELSE 0 END) AS BIGINT)",
+                                    "count(1)"] for c in cols}, ["missing_count", "_n"])
     per = per.where(F.col("missing_count") > 0).select(
         "column", "missing_count", (F.col("missing_count") / F.col("_n")).alias("missing_pct"))
     return top_k(per, "missing_count", len(cols), tie=["column"])
@@ -132,11 +142,11 @@ def target_correlation(df: DataFrame, label: str = LABEL, exclude: tuple[str, ..
     leave a constant column NULL instead of failing.
     """
     cols = [c for c in numeric_columns(df) if c not in exclude]
-    y = q(label).cast("double")
+    y = f"CAST({quoted(label)} AS DOUBLE)"
     exprs = {}
     for c in cols:
-        x = F.when(~_is_missing(df, c), q(c).cast("double"))
-        exprs[c] = [F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_count(y, x)]
+        x = f"CASE WHEN NOT {_missing_sql(df, c)} THEN CAST({quoted(c)} AS DOUBLE) END"
+        exprs[c] = [f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})", f"regr_count({y}, {x})"]
     per = _one_row_to_long(df, exprs, ["sxy", "sxx", "syy", "cnt"])
     r = F.when((F.col("cnt") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                F.abs(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
