@@ -138,16 +138,22 @@ def sentinel_audit(df: DataFrame, sentinel: int = EMPLOYMENT_SENTINEL, level: st
 def target_correlation(df: DataFrame, label: str = LABEL, exclude: tuple[str, ...] = (LABEL,)) -> DataFrame:
     """|Pearson r| of each numeric column with the label over the rows where the column is present.
 
-    Uses co-moment aggregates (``regr_sxy`` and friends), which skip NULL pairs and
-    leave a constant column NULL instead of failing.
+    The table is unpivoted to (column, x, y) inside the scan stage and grouped by
+    column, so the aggregate has four co-moment functions (``regr_sxy`` and
+    friends, which skip NULL pairs and leave a constant column NULL) whatever the
+    number of columns; partial aggregation leaves one row per column and task.
     """
     cols = [c for c in numeric_columns(df) if c not in exclude]
-    y = f"CAST({quoted(label)} AS DOUBLE)"
-    exprs = {}
-    for c in cols:
-        x = f"CASE WHEN NOT {_missing_sql(df, c)} THEN CAST({quoted(c)} AS DOUBLE) END"
-        exprs[c] = [f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})", f"regr_count({y}, {x})"]
-    per = _one_row_to_long(df, exprs, ["sxy", "sxx", "syy", "cnt"])
+    pairs = ", ".join(
+        f"named_struct('column', {sql_literal(c)}, 'x', CASE WHEN NOT {_missing_sql(df, c)} "
+        f"THEN CAST({quoted(c)} AS DOUBLE) END)" for c in cols)
+    long = df.selectExpr(f"CAST({quoted(label)} AS DOUBLE) AS _y", f"explode(array({pairs})) AS _kv").selectExpr(
+        "_kv.column AS column", "_kv.x AS _x", "_y")
+    per = long.groupBy("column").agg(
+        F.expr("regr_sxy(_y, _x)").alias("sxy"), F.expr("regr_sxx(_y, _x)").alias("sxx"),
+        F.expr("regr_syy(_y, _x)").alias("syy"), F.expr("regr_count(_y, _x)").alias("cnt"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    per = names.join(per, "column", "left")
     r = F.when((F.col("cnt") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                F.abs(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
     out = per.select(F.col("column").alias("feature"), r.alias("abs_corr"))
