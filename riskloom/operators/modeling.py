@@ -95,10 +95,19 @@ def feature_columns(df: DataFrame) -> list[str]:
 
 
 def population_stats(df: DataFrame, cols: list[str]) -> list[tuple[float, float]]:
-    """Mean and population std of each column, from one aggregate row."""
-    row = df.selectExpr(*[f"avg({finite_or_zero_sql(c)}) AS m{i}" for i, c in enumerate(cols)],
-                        *[f"stddev_pop({finite_or_zero_sql(c)}) AS s{i}" for i, c in enumerate(cols)]).first()
-    return [(float(row[f"m{i}"] or 0.0), float(row[f"s{i}"] or 0.0)) for i in range(len(cols))]
+    """Mean and population std of each column (non-finite values as 0).
+
+    The columns are unpivoted to (index, value) inside the scan stage and grouped
+    by index, so the aggregate has two functions however many columns there are;
+    the result is one small row per column.
+    """
+    if not cols:
+        return []
+    pairs = ", ".join(f"named_struct('i', {i}, 'v', {finite_or_zero_sql(c)})" for i, c in enumerate(cols))
+    long = df.selectExpr(f"inline(array({pairs}))")
+    rows = long.groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
+    got = {int(r["i"]): (float(r["m"] or 0.0), float(r["s"] or 0.0)) for r in rows}
+    return [got.get(i, (0.0, 0.0)) for i in range(len(cols))]
 
 
 def prepare_stage(df: DataFrame, standardize: bool, keep: list[str] | None = None) -> PrepareModel:
