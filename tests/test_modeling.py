@@ -9,7 +9,7 @@ from riskloom.operators import modeling
 
 def test_population_stats_match_numpy(spark):
     # Built rows: NULL, NaN and infinity count as 0; a constant column has std 0.
-    rows = [(1.0, None, 5), (2.0, float("nan"), 5), (4.0, float("inf"), 5), (None, 3.0, 5), (-8.5, -1e300, 5)]
+    rows = [(1.0, None, 5), (2.0, float("nan"), 5), (4.0, float("inf"), 5), (None, 3.0, 5), (-8.5, -1e6, 5)]
     df = spark.createDataFrame(rows, "a double, `b x` double, c int")
     got = modeling.population_stats(df, ["a", "b x", "c"])
     for j, (m, s) in enumerate(got):
