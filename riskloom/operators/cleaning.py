@@ -96,10 +96,11 @@ def _check_unique(names: list[str]) -> None:
 
 
 def _long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), q(c).cast("double").alias("value")) for c in cols]))
-        .alias("_kv")
-    ).select("_kv.column", "_kv.value")
+    """``(column, value)``: the listed columns unpivoted, values as doubles."""
+    if not cols:
+        return df.sparkSession.createDataFrame([], "column string, value double")
+    pairs = ", ".join(f"named_struct('column', {sql_literal(c)}, 'value', CAST({quoted(c)} AS DOUBLE))" for c in cols)
+    return df.selectExpr(f"inline(array({pairs}))")
 
 
 def fit_caps(df: DataFrame, cols: list[str] = CAP_COLUMNS, quantile: float = CAP_QUANTILE,
@@ -139,7 +140,8 @@ def null_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
     """NULL count of every column in one aggregate (the result is one small row)."""
     if not cols:
         return {}
-    row = df.agg(*[F.sum(F.when(q(c).isNull(), 1).otherwise(0)).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    row = df.selectExpr(*[f"sum(CASE WHEN {quoted(c)} IS NULL THEN 1 ELSE 0 END) AS c{i}"
+                          for i, c in enumerate(cols)]).first()
     return {c: int(row[f"c{i}"] or 0) for i, c in enumerate(cols)}
 
 
