@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import mixing, simhash
+from riskloom.llm import mixing, quality_rules, sharding, simhash
 from riskloom.sources.tables import read_raw
 
 
@@ -16,3 +16,13 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """How many words a training mix takes from every document so that each source meets its target share."""
     return mixing.mixture_plan(read_raw(spark, base, "documents")).drop("source", "copies")
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard, of 24 with equal counts, and the slot in it that every document goes to."""
+    return sharding.assign_shards(read_raw(spark, base, "documents"), shards=24)
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    return quality_rules.judge(read_raw(spark, base, "documents"), read_raw(spark, base, "labels"))
