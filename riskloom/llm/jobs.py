@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import mixing, quality_rules, sharding, simhash
+from riskloom.llm import mixing, quality_rules, sharding, simhash, token_files
+from riskloom.llm.scratch import Scratch
 from riskloom.sources.tables import read_raw
 
 
@@ -26,3 +29,10 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's statistics and whether the quality rules keep it."""
     return quality_rules.judge(read_raw(spark, base, "documents"), read_raw(spark, base, "labels"))
+
+
+def document_token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents as token files and report what the files hold of each."""
+    path = Scratch(spark, "token-files").path("blocks")
+    token_files.write_token_files(read_raw(spark, base, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path)
