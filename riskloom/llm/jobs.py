@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import mixing, quality_rules, sharding, simhash, token_files
+from riskloom.llm import mixing, quality_model, quality_rules, sharding, simhash, token_files
 from riskloom.llm.scratch import Scratch
 from riskloom.sources.tables import read_raw
 
@@ -36,3 +36,8 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
     path = Scratch(spark, "token-files").path("blocks")
     token_files.write_token_files(read_raw(spark, base, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.read_token_files(spark, path)
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality score, from a classifier trained on the labelled documents that are not held out."""
+    return quality_model.score_documents(read_raw(spark, base, "documents"), read_raw(spark, base, "labels"))
