@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import mixing, quality_model, quality_rules, sharding, simhash, token_files
+from riskloom.llm import decontamination, mixing, quality_model, quality_rules, sharding, simhash, token_files
 from riskloom.llm.scratch import Scratch
 from riskloom.sources.tables import read_raw
 
@@ -41,3 +41,8 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality score, from a classifier trained on the labelled documents that are not held out."""
     return quality_model.score_documents(read_raw(spark, base, "documents"), read_raw(spark, base, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """The benchmark passages that documents hold."""
+    return decontamination.find_leaks(read_raw(spark, base, "documents"), read_raw(spark, base, "benchmark"))

@@ -57,14 +57,20 @@ def train_ftrl(texts: list[str], labels: list[int], passes: int = 3, rate: float
     return weights(slice(None))
 
 
+def held_out() -> Column:
+    """Whether a document's label is kept for measuring: the CRC-32 of its doc_id is divisible by 5. Null ids are held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> np.ndarray:
     """Weights learnt from ``labels`` (doc_id, quality 0 or 1) on a sample of about ``most_rows`` documents.
 
+    Labels of held-out documents are never used.
     The sample is chosen by a hash of the ids and split among learners of at least
     2500 rows each, whose weights are averaged. Labels that are null, or repeated with another value, are
     settled by the smallest. Without labels, all weights are zero and all scores 0.5.
     """
-    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = labels.where(F.col("quality").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     total = known.count()
     part, learners = min(1.0, most_rows / max(1, total)), max(1, min(total, most_rows) // ROWS_PER_LEARNER)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20)))
@@ -96,13 +102,11 @@ def scorer(docs: DataFrame, weights: np.ndarray) -> Callable[[str], Column]:
 def score_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """Score every document; higher means that label 1 is likelier.
 
-    Labels of documents whose id has a CRC-32 divisible by 5 are held out. Returns
-    doc_id, held_out, score and predicted (1 from a score of 0.3). Null and empty
-    texts get the score of a text without words.
+    Returns doc_id, held_out, score and predicted (1 from a score of 0.3). Null and
+    empty texts get the score of a text without words.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    score = scorer(docs, train(docs, labels.where(~held_out), most_rows))
-    return docs.select("doc_id", held_out.alias("held_out"), score(F.col("text").cast("string")).alias("score")) \
+    score = scorer(docs, train(docs, labels, most_rows))
+    return docs.select("doc_id", held_out().alias("held_out"), score(F.col("text").cast("string")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
 
