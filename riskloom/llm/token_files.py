@@ -8,10 +8,12 @@ the packed words, from which one document or all of them can be decoded.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from riskloom.llm import simple8b
 BLOCK = 256
 CACHED_WORDS = 1_000_000
 END = 1
-STOPS, LAST_LATIN = ".,;:!?*$%&#", "\u024f"
+LATIN_WORD = "([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([.,;:!?*$%&#]*)"
 BLOCKS = ("part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, firsts array<long>, words binary")
 
 
@@ -42,59 +44,48 @@ class WordTokenizer:
     TRIALS = ["a", "Zebra", "thIng.", "\u00c9l\u00e8ve,", "stra\u00dfe", "\u00f1o", "\u0160koda!!", "q...", "b***"]
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.whole = Tokenizer.from_str(definition)
+        self.merges = Tokenizer(self.whole.model)
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that byte-level models write as themselves
-        others = [b for b in range(256) if b not in printable]
-        self.letters = {b: 256 + i for i, b in enumerate(others)}
+        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+        self.latin = re.compile(LATIN_WORD).fullmatch
         self.clear()
-        self.plain = all(self._parts(w) == self._whole([w])[0] for w in self.TRIALS)
+        self._learn([w.encode() for w in self.TRIALS])
+        if [self.known[w.encode()] for w in self.TRIALS] != self._ids(self.whole, self.TRIALS):
+            self.latin = lambda word: None
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids: list[list[int]] = []
-        self.stems: dict[str, list[int]] = {}
-
-    def _whole(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _parts(self, word: str) -> list[int] | None:
-        """The ids of letters and a stop, each looked up or tokenized alone; None for other words."""
-        stem = word.rstrip(STOPS)
-        low, stop = stem.lower(), word[len(stem):]
-        if not (stem.isalpha() and low.isalpha() and max(stem) <= LAST_LATIN and is_normalized("NFC", stem)):
-            return None
-        if low not in self.stems:
-            raw = low if low.isascii() else low.encode().decode("latin-1").translate(self.letters)
-            self.stems[low] = [t.id for t in self.tokenizer.model.tokenize(raw)]
-        if stop and stop not in self.stems:
-            self.stems[stop] = self._whole([stop])[0]
-        return self.stems[low] + self.stems[stop] if stop else self.stems[low]
+        self.known = {b"": np.array([END], "<u4").tobytes()}  # words and their ids as bytes, which join without touching each id
+        self.stems = {"": b""}
+
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8") for w in words]
-        ids = [self._parts(t) for t in texts] if self.plain else [None] * len(texts)
-        rest = [i for i, x in enumerate(ids) if x is None]
-        for i, x in zip(rest, self._whole([texts[i] for i in rest])):
-            ids[i] = x
-        self.known.update(zip(words, range(len(self.ids), len(self.ids) + len(ids))))
-        self.ids += ids
+        latin, stems, parts, other = self.latin, self.stems, [], []
+        for w in words:
+            if m := latin(w.decode("utf-8")):
+                parts.append((w, m[1].lower(), m[2]))
+            else:
+                other.append(w)
+        new = list({p[1] for p in parts}.difference(stems))
+        stems.update(zip(new, self._ids(self.merges, [s if s.isascii() else s.encode().decode("latin-1").translate(self.letters) for s in new])))
+        stops = list({p[2] for p in parts}.difference(stems))
+        stems.update(zip(stops, self._ids(self.whole, stops)))
+        self.known.update((w, stems[stem] + stems[stop]) for w, stem, stop in parts)
+        self.known.update(zip(other, self._ids(self.whole, [w.decode("utf-8") for w in other])))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``END``, and the number of ids of each."""
         if len(self.known) > CACHED_WORDS:
             self.clear()
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        if new := set().union(*split).difference(self.known):
+        split = [(t or "").encode("utf-8", "replace").split() + [b""] for t in texts]
+        if new := set(chain.from_iterable(split)).difference(self.known):
             self._learn(list(new))
-        known, ids, out, lengths = self.known, self.ids, [], []
-        for words in split:
-            before = len(out)
-            for w in words:
-                out += ids[known[w]]
-            out.append(END)
-            lengths.append(len(out) - before)
-        return np.array(out, np.int64), np.array(lengths, np.int64)
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return np.frombuffer(b"".join(ids), "<u4"), np.array(list(map(len, ids)), np.int64) // 4
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
@@ -103,10 +94,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     Each document ends with id 1. Null and empty texts consist of that id alone.
     Documents without a doc_id come first; repeated rows are written each time.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = WordTokenizer(definition.value), TaskContext.get().partitionId(), 0
+        kept = shared.value  # a Python worker keeps this object from task to task, and so the words learnt
+        tokenizer = kept.setdefault("tokenizer", None) or WordTokenizer(kept["definition"])
+        kept["tokenizer"], part, before = tokenizer, TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 some = batch.slice(at, BLOCK)
