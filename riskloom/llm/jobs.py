@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import decontamination, mixing, quality_model, quality_rules, sharding, simhash, token_files
+from riskloom.llm import decontamination, mixing, quality_model, quality_rules, repeated_bytes, sharding, simhash, token_files
 from riskloom.llm.scratch import Scratch
 from riskloom.sources.tables import read_raw
 
@@ -46,3 +46,8 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """The benchmark passages that documents hold."""
     return decontamination.find_leaks(read_raw(spark, base, "documents"), read_raw(spark, base, "benchmark"))
+
+
+def repeated_byte_removal(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    return repeated_bytes.remove_repeated(read_raw(spark, base, "documents"), length=200).drop("kept")
