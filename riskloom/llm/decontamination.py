@@ -16,22 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Q = 8
+from riskloom.llm.grams import ODD, SIZE, grams, normal
+
+Q = SIZE
 EDITS = 0.1
 BLOCK_CHARS = 4_000_000
 CHUNK_BYTES = 2_000_000
 FILTER_BITS = 22
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def normal(text: str | None) -> bytes:
-    """UTF-8 with A-Z in lower case and one space for each run of white space."""
-    return b" ".join((text or "").encode("utf-8", "replace").lower().split())
-
-
-def _grams(text: bytes) -> np.ndarray:
-    """The q-gram of eight bytes at every place, as an integer."""
-    return np.ndarray((max(0, len(text) - Q + 1),), np.dtype("<u8"), text, 0, (1,)) if len(text) >= Q else np.zeros(0, np.uint64)
 
 
 class Passages:
@@ -43,24 +34,24 @@ class Passages:
         size = np.array([len(t) for t in self.texts], np.int64)
         self.edits = np.minimum((size * EDITS).astype(np.int64), (size - Q) // Q)
         self.least = size - Q + 1 - Q * self.edits
-        grams = np.concatenate([_grams(t) for t in self.texts] or [np.zeros(0, np.uint64)])
-        order = grams.argsort(kind="stable")
+        every = np.concatenate([grams(t) for t in self.texts] or [np.zeros(0, np.uint64)])
+        order = every.argsort(kind="stable")
         counts = size - Q + 1
         self.item = np.repeat(np.arange(len(size)), counts)[order]
-        self.place = (np.arange(len(grams)) - np.repeat(counts.cumsum() - counts, counts))[order]
+        self.place = (np.arange(len(every)) - np.repeat(counts.cumsum() - counts, counts))[order]
         self.longest = int(size.max(initial=0)) + 2
-        self.grams, self.first, self.times = np.unique(grams[order], return_index=True, return_counts=True)
+        self.grams, self.first, self.times = np.unique(every[order], return_index=True, return_counts=True)
         self.seen = np.zeros(1 << FILTER_BITS, bool)
-        self.seen[self.grams * _MIX >> np.uint64(64 - FILTER_BITS)] = True
+        self.seen[self.grams * ODD >> np.uint64(64 - FILTER_BITS)] = True
 
     def bands(self, text: bytes) -> list[tuple[int, int]]:
         """The (passage, band) pairs whose shared q-grams reach the bound; band b of width w covers diagonals b * w to (b + 2) * w."""
-        grams = _grams(text)
-        at = np.flatnonzero(self.seen[grams * _MIX >> np.uint64(64 - FILTER_BITS)])
+        here = grams(text)
+        at = np.flatnonzero(self.seen[here * ODD >> np.uint64(64 - FILTER_BITS)])
         if not len(at):
             return []
-        k = np.searchsorted(self.grams, grams[at])
-        same = self.grams[np.minimum(k, len(self.grams) - 1)] == grams[at]
+        k = np.searchsorted(self.grams, here[at])
+        same = self.grams[np.minimum(k, len(self.grams) - 1)] == here[at]
         at, k = at[same], k[same]
         times = self.times[k]
         post = np.repeat(self.first[k] - times.cumsum() + times, times) + np.arange(times.sum())

@@ -24,17 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.grams import ODD, grams, mixed
 from riskloom.llm.scratch import Scratch
 
 GRAM = 32
 PLACE_BITS = 24
 TOGETHER = 50_000
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(29))) * _B
-    return x ^ (x >> np.uint64(32))
 
 
 def _hashes(raw: bytes, length: int) -> np.ndarray:
@@ -42,12 +37,12 @@ def _hashes(raw: bytes, length: int) -> np.ndarray:
     n = len(raw) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    eight = _mixed(np.ndarray((len(raw) - 7,), np.dtype("<u8"), raw, 0, (1,)) * _A)
+    eight = mixed(grams(raw) * ODD)
     out = eight[:n].copy()
     for j in range(8, length, 8):
-        out *= _A
+        out *= ODD
         out += eight[j:j + n]
-    return _mixed(out)
+    return mixed(out)
 
 
 def runs(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
@@ -58,8 +53,8 @@ def runs(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     step = (1 << PLACE_BITS) - length
     for start in range(0, max(0, len(raw) - length + 1), step):
         piece = raw[start:start + step + length - 1]
-        grams, low = _hashes(piece, GRAM), np.uint64((1 << PLACE_BITS) - 1)
-        least = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
+        hashes, low = _hashes(piece, GRAM), np.uint64((1 << PLACE_BITS) - 1)
+        least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
         width, have = length - GRAM + 1, 1
         while have < width:  # the least of ``have`` grams from each place on
             more = min(have, width - have)
@@ -67,7 +62,7 @@ def runs(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
             have += more
         anchor = (least & low).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        for s, e, g in zip(first.tolist(), [*first[1:].tolist(), len(anchor)], grams[anchor[first]].view(np.int64).tolist()):
+        for s, e, g in zip(first.tolist(), [*first[1:].tolist(), len(anchor)], hashes[anchor[first]].view(np.int64).tolist()):
             yield start + s, e - s, g, xxhash.xxh3_64_intdigest(piece[s:e + length - 1]) - (1 << 63)
 
 
@@ -142,8 +137,8 @@ def _compare(contents: DataFrame, length: int) -> DataFrame:
             rows += b.num_rows
             if rows < TOGETHER:
                 continue
-            grams = np.concatenate([x.column(3).to_numpy() for x in held])
-            end = int(np.searchsorted(grams, grams[-1]))  # the last gram may go on in the next batch
+            keys = np.concatenate([x.column(3).to_numpy() for x in held])
+            end = int(np.searchsorted(keys, keys[-1]))  # the last gram may go on in the next batch
             t = pa.Table.from_batches(held).combine_chunks()
             if end:
                 yield lot(t.slice(0, end).to_batches(), not split)
