@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import decontamination, mixing, quality_model, quality_rules, repeated_bytes, sharding, simhash, token_files
+from riskloom.llm import decontamination, fuzzy_lines, mixing, quality_model, quality_rules, repeated_bytes, sharding, simhash, token_files
 from riskloom.llm.scratch import Scratch
 from riskloom.sources.tables import read_raw
 
@@ -51,3 +51,8 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def repeated_byte_removal(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere too."""
     return repeated_bytes.remove_repeated(read_raw(spark, base, "documents"), length=200).drop("kept")
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines to drop from every document because an earlier line says the same, or nearly."""
+    return fuzzy_lines.similar_lines(read_raw(spark, base, "documents"), least=0.8)
