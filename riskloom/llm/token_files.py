@@ -12,7 +12,6 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,66 +24,70 @@ from tokenizers import Tokenizer
 from riskloom.llm import simple8b
 
 BLOCK = 256
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 END = 1
-LATIN_WORD = "([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([.,;:!?*$%&#]*)"
-BLOCKS = ("part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, firsts array<long>, words binary")
+#: Of the characters up to U+00FF: lower-case letters, and runs of what is neither letter, digit nor white space, before white space.
+LATIN_WORD = "[a-z\u00df-\u00f6\u00f8-\u00ff]+"
+STOPS = r"[\x00-\x08!-/:-@\[-`{-\x84\x86-\x9f\xa1-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7]+(?=[ \n])"
+BLOCKS = "part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, firsts array<long>, words binary"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, with each distinct word tokenized once.
+def is_latin(text: str) -> bool:
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
+class WordTokenizer(dict):
+    """Token ids of whole texts; holds the ids of each distinct word, as bytes, once it has met it.
 
     For tokenizers that never join characters across white space, as those with a
-    splitter that drops it: a text's ids are then its words' ids in a row. Words of
-    Latin letters with an optional stop behind them skip the library's slow
-    normalizer and splitter and go straight to its merge model, if trial words
-    show that this makes no difference.
+    splitter that drops it: a text's ids are then its words' ids in a row. If trial
+    texts show that it makes no difference, Latin texts are first put in lower case
+    with the stops behind words set apart, which leaves far fewer distinct words,
+    and words of letters go straight to the library's merge model.
     """
 
-    TRIALS = ["a", "Zebra", "thIng.", "\u00c9l\u00e8ve,", "stra\u00dfe", "\u00f1o", "\u0160koda!!", "q...", "b***"]
+    TRIALS = ["A zebra thIng. Don't!", "\u00c9l\u00e8ve, stra\u00dfe; \u00f1o\n\u00fcber!! q... b*** ..a x"]
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self.whole = Tokenizer.from_str(definition)
-        self.merges = Tokenizer(self.whole.model)
+        self.merge = self.whole.model.tokenize
+        self.special = [t.content.lower() for t in self.whole.get_added_tokens_decoder().values()]
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that byte-level models write as themselves
         self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
-        self.latin = re.compile(LATIN_WORD).fullmatch
-        self.clear()
-        self._learn([w.encode() for w in self.TRIALS])
-        if [self.known[w.encode()] for w in self.TRIALS] != self._ids(self.whole, self.TRIALS):
-            self.latin = lambda word: None
-        self.clear()
-
-    def clear(self) -> None:
-        self.known = {b"": np.array([END], "<u4").tobytes()}  # words and their ids as bytes, which join without touching each id
-        self.stems = {"": b""}
-
-    @staticmethod
-    def _ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        latin, stems, parts, other = self.latin, self.stems, [], []
-        for w in words:
-            if m := latin(w.decode("utf-8")):
-                parts.append((w, m[1].lower(), m[2]))
-            else:
-                other.append(w)
-        new = list({p[1] for p in parts}.difference(stems))
-        stems.update(zip(new, self._ids(self.merges, [s if s.isascii() else s.encode().decode("latin-1").translate(self.letters) for s in new])))
-        stops = list({p[2] for p in parts}.difference(stems))
-        stems.update(zip(stops, self._ids(self.whole, stops)))
-        self.known.update((w, stems[stem] + stems[stop]) for w, stem, stop in parts)
-        self.known.update(zip(other, self._ids(self.whole, [w.decode("utf-8") for w in other])))
+        self.apart, self.plain = re.compile(STOPS).sub, re.compile(LATIN_WORD).fullmatch
+        wanted = [i for t in self.TRIALS for i in [*self.whole.encode(t, add_special_tokens=False).ids, END]]
+        if self.encode(self.TRIALS)[0].tolist() != wanted:
+            self.apart, self.plain = None, lambda word: None
+            self.clear()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        if not word:
+            ids = [END]
+        elif self.plain(text):
+            ids = [t.id for t in self.merge(text if text.isascii() else word.decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.whole.encode(text, add_special_tokens=False).ids
+        self[word] = found = array("I", ids).tobytes()
+        return found
+
+    def _words(self, text: str) -> list[bytes]:
+        """The words of a text, and an empty one that stands for its end."""
+        if self.apart and is_latin(text):
+            low = text.lower()
+            if not any(s in low for s in self.special):
+                text = self.apart(r" \g<0>", low)
+        return [*text.encode("utf-8", "replace").split(), b""]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``END``, and the number of ids of each."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS:
             self.clear()
-        split = [(t or "").encode("utf-8", "replace").split() + [b""] for t in texts]
-        if new := set(chain.from_iterable(split)).difference(self.known):
-            self._learn(list(new))
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = [b"".join(map(self.__getitem__, self._words(t or ""))) for t in texts]
         return np.frombuffer(b"".join(ids), "<u4"), np.array(list(map(len, ids)), np.int64) // 4
 
 
@@ -98,7 +101,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value  # a Python worker keeps this object from task to task, and so the words learnt
-        tokenizer = kept.setdefault("tokenizer", None) or WordTokenizer(kept["definition"])
+        tokenizer = kept["tokenizer"] if "tokenizer" in kept else WordTokenizer(kept["definition"])
         kept["tokenizer"], part, before = tokenizer, TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
