@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import decontamination, fuzzy_lines, mixing, quality_model, quality_rules, repeated_bytes, sharding, simhash, token_files
+from riskloom.llm import decontamination, fuzzy_lines, mixing, passages, quality_model, quality_rules, repeated_bytes, sharding, simhash, token_files
 from riskloom.llm.scratch import Scratch
 from riskloom.sources.tables import read_raw
 
@@ -56,3 +56,8 @@ def repeated_byte_removal(spark: SparkSession, base: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """The lines to drop from every document because an earlier line says the same, or nearly."""
     return fuzzy_lines.similar_lines(read_raw(spark, base, "documents"), least=0.8)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The passages of 50 words or more that documents share with an earlier document, exactly or nearly."""
+    return passages.repeated_passages(read_raw(spark, base, "documents"), words=50, similarity=0.8)
