@@ -20,29 +20,29 @@ from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.columns import (
     EMPLOYMENT_SENTINEL,
     UNKNOWN_LEVEL,
-    finite_or_zero,
-    finite_or_zero_sql,
     quoted,
     sentinel_to_null,
     sql_literal,
 )
-from riskloom.operators.features import YEAR_COLUMNS, years_expressions
+from riskloom.operators.features import MISSING_SUFFIX, YEAR_COLUMNS, years_expressions
 from riskloom.operators.ordering import approx_quantiles, exact_quantiles
 from riskloom.sources.tables import KEY, LABEL
 
 CAP_COLUMNS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE"]
 CAP_QUANTILE = 0.99
-MISSING_SUFFIX = "_MISSING"
 
-# Largest number of levels a category column may have to be one-hot encoded.
-MAX_LEVELS = 500
+# Up to this many levels, a category column gets an indicator per level. A column with more is
+# hashed into a fixed number of indicators, so that neither the table's width nor what the driver
+# holds grows with the levels.
+INDICATOR_LEVELS = 500
+HASHED_INDICATORS = 64
 
 # Characters of a column name replaced by "_" (whitespace runs are replaced too).
 _NAME_SPECIALS = re.compile(r"[\[\]{}<>(),:\"']")
@@ -80,19 +80,25 @@ def sanitize_name(name: str) -> str:
     return s.strip("_")
 
 
-def sanitize_names(df: DataFrame) -> DataFrame:
-    names = [sanitize_name(c) for c in df.columns]
-    _check_unique(names)
-    return df.toDF(*names)
+def sanitized(name: Column) -> Column:
+    """``sanitize_name`` as a column expression."""
+    marked = F.regexp_replace(name, _NAME_SPECIALS.pattern, "_")
+    return F.regexp_replace(F.regexp_replace(marked, r"(?U)\s+", "_"), "^_+|_+$", "")
 
 
-def _check_unique(names: list[str]) -> None:
-    seen: dict[str, str] = {}
+def unique_names(names: list[str]) -> list[str]:
+    """Column names that stay apart when case is ignored: a later one gets a number. Equal names are an error."""
+    if len(set(names)) < len(names):
+        raise ValueError(f"column names collide after sanitizing: {sorted({n for n in names if names.count(n) > 1})[:5]}")
+    seen: set[str] = set()
+    out = []
     for n in names:
-        k = n.lower()
-        if k in seen:
-            raise ValueError(f"column names collide after sanitizing: {seen[k]!r} and {n!r}")
-        seen[k] = n
+        new, i = n, 2
+        while new.lower() in seen:
+            new, i = f"{n}_{i}", i + 1
+        seen.add(new.lower())
+        out.append(new)
+    return out
 
 
 def _long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -176,17 +182,53 @@ def level_stats(df: DataFrame, cols: list[str] | None = None, order_by: str = KE
     return long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("n"), F.min("_o").alias("first"))
 
 
-def collect_levels(stats: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[tuple]]:
-    """Bring the level table to the driver after checking its size per column."""
-    widest = stats.groupBy("column").count().agg(F.max("count")).first()[0]
-    if widest is not None and widest > max_levels + 1:
-        raise ValueError(f"a category column has {widest} levels, more than the {max_levels} allowed")
-    out: dict[str, list[tuple]] = {}
-    for r in stats.collect():
-        out.setdefault(r["column"], []).append((r["level"], int(r["n"]), r["first"]))
+def level_modes(stats: DataFrame) -> DataFrame:
+    """(column, mode): the most frequent level of each column, the smallest on ties."""
+    return stats.where(F.col("level").isNotNull()).groupBy("column").agg(
+        F.min_by("level", F.struct((-F.col("n")).alias("neg_n"), F.col("level"))).alias("mode"))
+
+
+def imputed_levels(stats: DataFrame) -> DataFrame:
+    """(column, level, first, levels): the levels after missing values took the mode, and how many the column has.
+
+    Missing rows join the mode's level, which can move its first appearance earlier.
+    """
+    filled = stats.join(level_modes(stats), "column").groupBy("column", F.coalesce("level", "mode").alias("level")).agg(F.min("first").alias("first"))
+    return filled.join(filled.groupBy("column").agg(F.count(F.lit(1)).alias("levels")), "column")
+
+
+def binary_codes(levels: DataFrame) -> DataFrame:
+    """(column, level, code) of the columns with one or two levels, coded by first appearance."""
+    order = Window.partitionBy("column").orderBy("first", "level")
+    return levels.where("levels <= 2").select("column", "level", (F.row_number().over(order) - 1).alias("code"))
+
+
+def indicator_levels(levels: DataFrame) -> DataFrame:
+    """(column, level, indicator, dropped) of the columns with more than two levels; the first level gets no column.
+
+    Two indicators of equal name are an error.
+    """
+    wide = levels.where("levels > 2")
+    least = wide.groupBy("column").agg(F.min("level").alias("least"))
+    out = wide.join(least, "column").select(
+        "column", "level", sanitized(F.concat_ws("_", "column", "level")).alias("indicator"), (F.col("level") == F.col("least")).alias("dropped"))
+    twice = out.where("NOT dropped").groupBy("indicator").count().where("count > 1").first()
+    if twice:
+        raise ValueError(f"column names collide after sanitizing: {twice['indicator']!r}")
     return out
 
 
+def collect_levels(stats: DataFrame) -> tuple[dict[str, list[tuple]], dict[str, tuple[int, str]]]:
+    """The levels of the columns with few of them, and (null count, mode) of the columns with many."""
+    sizes = stats.groupBy("column").agg(F.count("level").alias("levels"), F.sum(F.when(F.col("level").isNull(), F.col("n")).otherwise(0)).alias("nulls"))
+    many = sizes.where(F.col("levels") > INDICATOR_LEVELS).join(level_modes(stats), "column").collect()  # a row for each column at most
+    wide = {r["column"]: (int(r["nulls"]), r["mode"]) for r in many}
+    few: dict[str, list[tuple]] = {}
+    for r in stats.where(~F.col("column").isin(*wide)).collect() if wide else stats.collect():
+        few.setdefault(r["column"], []).append((r["level"], int(r["n"]), r["first"]))
+    return few, wide
+
+
 def modes_from_levels(levels: dict[str, list[tuple]]) -> dict[str, tuple[int, str | None]]:
     """Per column with NULLs: (null count, most frequent level, smallest on ties)."""
     out = {}
@@ -228,10 +270,6 @@ def encodings_from_levels(levels: dict[str, list[tuple]], modes: dict[str, tuple
     return {"binary": binary, "onehot": onehot}
 
 
-def indicator_name(column: str, level: str) -> str:
-    return sanitize_name(f"{column}_{level}")
-
-
 class _StateParams(Params):
     state = Param(Params._dummy(), "state", "fitted state as JSON", typeConverter=TypeConverters.toString)
 
@@ -265,16 +303,14 @@ class CleaningModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPar
         flags: list[str] = []
         dummies: list[str] = []
         for c in df.columns:
-            x = self._column(c, caps, medians, modes, binary, onehot, flags, dummies)
+            x = self._column(c, caps, medians, modes, binary, onehot, s.get("hashed", []), flags, dummies)
             if x is not None:
                 base.append(x)
         out = df.selectExpr(*base, *flags, *dummies)
-        names = [sanitize_name(c) for c in out.columns]
-        _check_unique(names)
-        return out.toDF(*names)
+        return out.toDF(*unique_names([sanitize_name(c) for c in out.columns]))
 
     @staticmethod
-    def _column(name, caps, medians, modes, binary, onehot, flags, dummies):
+    def _column(name, caps, medians, modes, binary, onehot, hashed, flags, dummies):
         """SQL text of one cleaned column; missing flags and level indicators are appended."""
         expr = quoted(name)
         if caps.get(name) is not None:
@@ -298,6 +334,10 @@ class CleaningModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPar
             for lv in onehot[name][1:]:
                 dummies.append(f"CAST(({expr}) <=> {sql_literal(lv)} AS INT) AS {quoted(f'{name}_{lv}')}")
             return None
+        if name in hashed:
+            for i in range(HASHED_INDICATORS):
+                dummies.append(f"CAST(pmod(hash({expr}), {HASHED_INDICATORS}) = {i} AS INT) AS {quoted(f'{name}_hash_{i}')}")
+            return None
         return f"{expr} AS {quoted(name)}"
 
 
@@ -319,7 +359,7 @@ def align_input(df: DataFrame, schema_json: str | None) -> DataFrame:
     return df.select(*out)
 
 
-def fit_cleaning(df: DataFrame, approximate: bool = False, max_levels: int = MAX_LEVELS,
+def fit_cleaning(df: DataFrame, approximate: bool = False,
                  drop: tuple[str, str] | None = ("CODE_GENDER", UNKNOWN_LEVEL)) -> CleaningModel:
     """Fit caps, medians, modes and level encodings on ``df`` in the cleaning order."""
     input_schema = df.schema.json()
@@ -333,8 +373,8 @@ def fit_cleaning(df: DataFrame, approximate: bool = False, max_levels: int = MAX
     capped = apply_caps(stage, caps)
     med = fit_medians(capped, approximate=approximate)
     medians = [(r["column"], r["median"]) for r in med.collect()]
-    levels = collect_levels(level_stats(capped), max_levels)
-    modes = modes_from_levels(levels)
+    levels, wide = collect_levels(level_stats(capped))
+    modes = modes_from_levels(levels) | {c: x for c, x in wide.items() if x[0]}
     enc = encodings_from_levels(levels, modes)
     state = {
         "input_schema": input_schema,
@@ -344,17 +384,11 @@ def fit_cleaning(df: DataFrame, approximate: bool = False, max_levels: int = MAX
         "modes": [(c, m) for c, (_, m) in modes.items()],
         "binary": enc["binary"],
         "onehot": enc["onehot"],
+        "hashed": sorted(wide),
     }
     return CleaningModel(state=json.dumps(state))
 
 
-def zero_non_finite(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """NULL, NaN and infinities become 0 in every numeric column not excluded."""
-    num = set(numeric_columns(df))
-    return df.selectExpr(*[f"{finite_or_zero_sql(c)} AS {quoted(c)}" if (c in num and c not in exclude) else quoted(c)
-                           for c in df.columns])
-
-
 def align_features(df: DataFrame, feature_columns: list[str], strict: bool = False,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Exactly ``feature_columns`` in that order (absent ones 0.0), after the ``keep`` columns."""

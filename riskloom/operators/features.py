@@ -27,6 +27,8 @@ SCORE_WEIGHTS = {"EXT_SOURCE_1": 0.25, "EXT_SOURCE_2": 0.50, "EXT_SOURCE_3": 0.2
 ENQUIRY_COLUMNS = [f"AMT_REQ_CREDIT_BUREAU_{p}" for p in ("HOUR", "DAY", "WEEK", "MON", "QRT", "YEAR")]
 RECENT_ENQUIRY_COLUMNS = ENQUIRY_COLUMNS[:3]
 DOCUMENT_PREFIX = "FLAG_DOCUMENT"
+# Ending of the 0/1 columns that say where a value was missing before it was filled.
+MISSING_SUFFIX = "_MISSING"
 
 # Day columns turned into years, with the names they get.
 YEAR_COLUMNS = {
@@ -93,7 +95,8 @@ def age_group(df: DataFrame, age_col: str = "AGE_YEARS") -> DataFrame:
 
 
 def document_columns(df: DataFrame, prefix: str = DOCUMENT_PREFIX) -> list[str]:
-    return [c for c in df.columns if c.startswith(prefix)]
+    """The document flags; the 0/1 columns that cleaning adds for missing flags are not documents."""
+    return [c for c in df.columns if c.startswith(prefix) and not c.endswith(MISSING_SUFFIX)]
 
 
 def document_count(df: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:

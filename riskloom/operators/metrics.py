@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import is_missing
+from riskloom.functions.columns import decision, is_missing
 from riskloom.operators.ordering import quantile_bins, running_totals
 from riskloom.sources.tables import KEY, LABEL
 
@@ -57,7 +57,7 @@ def roc_curve(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
 def _auc_terms(c: DataFrame) -> DataFrame:
     """Adds the per-score contribution to the AUC and the TPR - FPR gap."""
     return c.withColumn("_auc_term", F.col("neg") * (F.col("tp") - F.col("pos") * 0.5)).withColumn(
-        "_gap", F.col("tp") / F.col("P") - F.col("fp") / F.col("N")
+        "_gap", F.try_divide("tp", "P") - F.try_divide("fp", "N")
     ).withColumn("_prec", F.col("tp") / (F.col("tp") + F.col("fp")))
 
 
@@ -66,7 +66,8 @@ def curve_summary(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
 
     AUC counts ties one half; KS is the signed maximum of TPR - FPR over all
     distinct scores, the highest score winning a tie; average precision is
-    the step sum of recall increments times precision.
+    the step sum of recall increments times precision. A group of one class has no
+    AUC and no KS; it has an average precision if that class is the defaults.
     """
     c = _auc_terms(cumulative_counts(scored, groups))
     agg = c.groupBy(*groups).agg(
@@ -79,7 +80,7 @@ def curve_summary(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     auc = F.when(ok, F.col("_auc_sum") / (F.col("P") * F.col("N")))
     n = F.col("P") + F.col("N")
-    ap = F.when(ok, F.col("_ap_sum") / F.col("P"))
+    ap = F.try_divide("_ap_sum", "P")
     return agg.select(
         *groups,
         n.alias("n"),
@@ -90,10 +91,29 @@ def curve_summary(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
         F.when(ok, F.col("_ks._gap")).alias("ks"),
         F.when(ok, F.col(f"_ks.{PROB}")).alias("ks_threshold"),
         ap.alias("average_precision"),
-        (ap / (F.col("P") / n)).alias("lift"),
+        F.try_divide(ap, F.col("P") / n).alias("lift"),
     )
 
 
+def scorecard(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
+    """``curve_summary`` with every quality figure NULL for a group of one class."""
+    s = curve_summary(scored, groups)
+    return s.select(*[F.when(F.col("auc").isNotNull(), F.col(c)).alias(c) if c in ("average_precision", "lift") else c for c in s.columns])
+
+
+def evaluate_model(scored: DataFrame, threshold: float = 0.5, groups: list[str] = GROUPS) -> DataFrame:
+    """AUC and KS beside recall, precision and approval rate at one cut-off, per group."""
+    positive, rejected = F.col(LABEL) == 1, F.col(PROB) >= threshold
+    at = scored.groupBy(*groups).agg(
+        F.count_if(rejected & positive).alias("_tp"), F.count_if(rejected & ~positive).alias("_fp"),
+        F.count_if(~rejected & positive).alias("_fn"), F.count_if(~rejected).alias("_approved"))
+    return curve_summary(scored, groups).join(at, groups).select(
+        *groups, "n", "auc", "ks",
+        F.coalesce(F.try_divide("_tp", F.col("_tp") + F.col("_fn")), F.lit(0.0)).alias("recall"),
+        F.coalesce(F.try_divide("_tp", F.col("_tp") + F.col("_fp")), F.lit(0.0)).alias("precision"),
+        (F.col("_approved") / F.col("n")).alias("approval_rate"))
+
+
 def roc_auc(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
     return curve_summary(scored, groups).select(*groups, "auc", "gini")
 
@@ -198,6 +218,25 @@ def decile_table(scored: DataFrame, groups: list[str] = GROUPS, approximate: boo
     )
 
 
+def calibration_table(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
+    """Mean predicted and observed default rate per score decile; a positive gap overstates the risk."""
+    binned = quantile_bins(scored, groups, PROB, 10, bin_col="_bin")
+    agg = binned.groupBy(*groups, (F.lit(11) - F.col("_bin")).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(PROB).alias("mean_prob"), F.avg(F.col(LABEL).cast("double")).alias("default_rate"))
+    return agg.withColumn("gap", F.col("mean_prob") - F.col("default_rate"))
+
+
+def swap_set(scored: DataFrame, baseline: str = "logit_v1", candidate: str = "gbm_v2", threshold: float = 0.5) -> DataFrame:
+    """Applicants and default rate per pair of decisions of two models, among applicants that both have scored."""
+    both = scored.where(F.col("model").isin(baseline, candidate)).groupBy(KEY, "split").agg(
+        F.max(F.when(F.col("model") == baseline, F.col(PROB))).alias("_old"),
+        F.max(F.when(F.col("model") == candidate, F.col(PROB))).alias("_new"), F.max(LABEL).alias(LABEL)).dropna(subset=["_old", "_new"])
+    agg = both.groupBy("split", decision("_old", threshold).alias("baseline_decision"), decision("_new", threshold).alias("candidate_decision")).agg(
+        F.count(F.lit(1)).alias("applicants"), F.sum(LABEL).cast("long").alias("defaults"))
+    return agg.withColumn("default_rate", F.col("defaults") / F.col("applicants")).withColumn(
+        "share", F.col("applicants") / F.sum("applicants").over(Window.partitionBy("split")))  # four rows a split at most
+
+
 def top_decile_capture(scored: DataFrame, k: int = 2, groups: list[str] = GROUPS) -> DataFrame:
     d = decile_table(scored, groups)
     agg = d.groupBy(*groups).agg(

@@ -3,7 +3,8 @@
 A running total over a sorted column is the one place where a naive window
 (``Window.orderBy`` without ``partitionBy``) would move a whole table into a
 single task. ``running_totals`` instead cuts the ordering column of each group
-into value-range buckets, sums within a bucket with a window partitioned by
+at approximate quantiles, so that every bucket gets a like number of rows
+however the values are spread, sums within a bucket with a window partitioned by
 (group, bucket), and adds the totals of the earlier buckets, which form a
 small table of at most ``buckets`` rows per group.
 
@@ -15,10 +16,12 @@ ever gathered into one buffer.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+DEFAULT_BUCKETS = 64
 
 
 def running_totals(
@@ -37,12 +40,10 @@ def running_totals(
     rows whose value is at least this row's.
     """
     o = F.col(order)
-    bounds = df.groupBy(*keys).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    raw = F.floor((o - F.col("_lo")) / width * F.lit(buckets)).cast("int")
-    pos = F.when(width <= 0, F.lit(0)).otherwise(F.least(raw, F.lit(buckets - 1)))
-    bucket = (F.lit(buckets - 1) - pos) if descending else pos
-    with_bucket = df.join(bounds, on=keys, how="inner").withColumn("_bucket", bucket).drop("_lo", "_hi")
+    cuts = F.percentile_approx(o, [k / buckets for k in range(1, buckets)], 16 * buckets)
+    bounds = df.groupBy(*keys).agg(F.array_distinct(cuts).alias("_cuts"))
+    below = F.size(F.filter("_cuts", lambda e: e < o))
+    with_bucket = df.join(bounds, on=keys, how="inner").withColumn("_bucket", -below if descending else below).drop("_cuts")
 
     sort = o.desc() if descending else o.asc()
     inner = Window.partitionBy(*keys, "_bucket").orderBy(sort).rowsBetween(Window.unboundedPreceding, 0)
@@ -73,11 +74,15 @@ def exact_quantiles(
     counts = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     cum = running_totals(counts, keys, value, ["_n"], descending=False, prefix="_cum", buckets=buckets)
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
+    # The position (n - 1) * q is taken from whole numbers: 0.7 as a double would land just below it.
+    exact = [Fraction(q).limit_denominator(10**6) for q in qs]
+    qarr = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.lit(e.numerator).alias("up"), F.lit(e.denominator).alias("down"))
+                     for q, e in zip(qs, exact)])
     probes = (
         cum.join(totals, on=keys, how="inner")
-        .withColumn("_q", F.explode(qarr))
-        .withColumn("_p", (F.col("_total") - 1).cast("double") * F.col("_q"))
+        .withColumn("_at", F.explode(qarr))
+        .withColumn("_q", F.col("_at.q"))
+        .withColumn("_p", (F.col("_total") - 1) * F.col("_at.up") / F.col("_at.down"))
         .withColumn("_j0", F.floor("_p"))
         .withColumn("_j1", F.ceil("_p"))
         .withColumn("_start", F.col("_cum_n") - F.col("_n"))
@@ -143,12 +148,6 @@ def quantile_bins(
     return df.join(per_group, on=keys, how="inner").withColumn(bin_col, b.cast("int")).drop("_edges")
 
 
-def share_of_total(df: DataFrame, value: str, keys: list[str] | None = None, name: str | None = None) -> DataFrame:
-    """``100 * value / total`` over the (already aggregated) rows of each key group."""
-    w = Window.partitionBy(*(keys or []))
-    return df.withColumn(name or f"pct_{value}", F.lit(100.0) * F.col(value) / F.sum(value).over(w))
-
-
 def top_k(df: DataFrame, by: Column | str, k: int, per: list[str] | None = None,
           tie: list[str] | None = None, rank_col: str = "rank") -> DataFrame:
     """The ``k`` largest rows by ``by`` (overall or per group), with a 1-based rank.

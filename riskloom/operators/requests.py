@@ -23,7 +23,7 @@ OPTIONAL_DEFAULTS = {"DAYS_BIRTH": -12000.0, "CNT_FAM_MEMBERS": 1.0}
 REQUEST_FIELDS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_EMPLOYED", "DAYS_BIRTH",
                   "CNT_FAM_MEMBERS", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
 # A number written as text: optional minus, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Reason rules in order: (feature, comparison, cut, message).
 REASON_RULES = [
@@ -33,6 +33,17 @@ REASON_RULES = [
 NO_REASON = "No major risk signals"
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    The JSON functions stop reading where the first value ends. Inside an array
+    with a known last element, anything behind that value breaks the array or
+    changes its length.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(text).isNotNull() & F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "0"), F.lit(False))
+
+
 def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``valid``, ``errors`` and the nine typed fields (NULL on invalid rows).
 
@@ -42,7 +53,7 @@ def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
     text_schema = ", ".join(f"`{f}` string" for f in REQUEST_FIELDS)
     keys = F.json_object_keys(F.col(payload))
     fields = F.from_json(F.col(payload), text_schema)
-    is_object = keys.isNotNull()
+    is_object = is_json_object(F.col(payload))
     errors: list[Column] = [F.when(~is_object, F.lit("not an object"))]
     values = {}
     for f in REQUEST_FIELDS:

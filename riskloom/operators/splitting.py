@@ -12,6 +12,7 @@ in, and only the rows of that bucket are ranked.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,11 @@ def class_quotas(counts: dict[int, int], test_size: float = TEST_SIZE) -> dict[i
 
     The total is ``ceil(test_size * n)``; remainder ties go to the larger class.
     """
-    n = sum(counts.values())
-    total = math.ceil(test_size * n - 1e-9)
-    base = {c: math.floor(test_size * k + 1e-9) for c, k in counts.items()}
+    share = Fraction(str(test_size))  # exact, so that equal remainders tie
+    total = math.ceil(share * sum(counts.values()))
+    base = {c: math.floor(share * k) for c, k in counts.items()}
     left = total - sum(base.values())
-    order = sorted(counts, key=lambda c: (-(test_size * counts[c] - base[c]), -counts[c], c))
+    order = sorted(counts, key=lambda c: (base[c] - share * counts[c], -counts[c], c))
     for c in order[: max(left, 0)]:
         base[c] += 1
     return base

@@ -108,30 +108,21 @@ def impute_mode(spark: SparkSession, base: str) -> DataFrame:
     df = cleaning.drop_level(_apps(spark, base))
     stats = cleaning.level_stats(df).where(F.col("level").isNotNull() | (F.col("n") > 0))
     nulls = stats.where(F.col("level").isNull()).select("column", F.col("n").alias("n_missing"))
-    ranked = stats.where(F.col("level").isNotNull()).groupBy("column").agg(
-        F.min_by("level", F.struct((-F.col("n")).alias("neg_n"), F.col("level"))).alias("mode"))
-    return nulls.join(ranked, "column", "left").select(
+    return nulls.join(cleaning.level_modes(stats), "column", "left").select(
         "column", F.col("n_missing").cast("long"), "mode",
         F.concat(F.col("column"), F.lit(cleaning.MISSING_SUFFIX)).alias("flag_column"))
 
 
-def _imputed_levels(spark: SparkSession, base: str) -> dict:
-    df = cleaning.drop_level(_apps(spark, base))
-    levels = cleaning.collect_levels(cleaning.level_stats(df))
-    return cleaning.encodings_from_levels(levels, cleaning.modes_from_levels(levels))
+def _imputed_levels(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.imputed_levels(cleaning.level_stats(cleaning.drop_level(_apps(spark, base))))
 
 
 def encode_binary(spark: SparkSession, base: str) -> DataFrame:
-    enc = _imputed_levels(spark, base)["binary"]
-    rows = [(c, lv, i) for c, levels in enc.items() for i, lv in enumerate(levels)]
-    return spark.createDataFrame(rows, "column string, level string, code int")
+    return cleaning.binary_codes(_imputed_levels(spark, base))
 
 
 def one_hot_levels(spark: SparkSession, base: str) -> DataFrame:
-    enc = _imputed_levels(spark, base)["onehot"]
-    rows = [(c, lv, cleaning.indicator_name(c, lv), i == 0) for c, levels in enc.items() for i, lv in enumerate(levels)]
-    cleaning._check_unique([r[2] for r in rows if not r[3]])
-    return spark.createDataFrame(rows, "column string, level string, indicator string, dropped boolean")
+    return cleaning.indicator_levels(_imputed_levels(spark, base))
 
 
 def clean_applications(spark: SparkSession, base: str) -> DataFrame:

@@ -66,47 +66,34 @@ def default_rate_by_age_group(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _coverage(name: str, df: DataFrame, labelled: DataFrame, known: DataFrame,
-              loans: DataFrame | None) -> DataFrame:
-    cols = df.columns
-
-    def metric(label: str, agg: DataFrame) -> DataFrame:
-        return agg.select(F.lit(label).alias("metric"), F.col(agg.columns[0]).cast("long").alias("value"))
-
-    parts = [
-        metric("rows", df.agg(F.count(F.lit(1)))),
-        metric("distinct_rows", df.groupBy(*[F.col(f"`{c}`") for c in cols]).count().agg(F.count(F.lit(1)))),
-        metric("applicants_without_rows",
-               labelled.join(df.select(KEY).distinct(), on=KEY, how="left_anti").agg(F.count(F.lit(1)))),
-        metric("orphan_rows", df.select(KEY).join(known, on=KEY, how="left_anti").agg(F.count(F.lit(1)))),
-    ]
-    if loans is not None:
-        parts.append(metric("unknown_loan_rows", df.select("SK_ID_PREV").join(
-            loans, on="SK_ID_PREV", how="left_anti").agg(F.count(F.lit(1)))))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-
-    def pick(label: str):
-        return F.max(F.when(F.col("metric") == label, F.col("value")))
-
-    return long.agg(
-        F.lit(name).alias("table_name"), pick("rows").alias("rows"),
-        pick("applicants_without_rows").alias("applicants_without_rows"), pick("orphan_rows").alias("orphan_rows"),
-        (pick("rows") - pick("distinct_rows")).alias("repeated_rows"),
-        pick("unknown_loan_rows").alias("unknown_loan_rows"),
-    )
+def _coverage(name: str, df: DataFrame, applicants: DataFrame, loans: DataFrame | None) -> DataFrame:
+    """The counts of one history table. Its rows are counted per key first, so that an applicant or
+    loan with very many rows enters the joins as one row."""
+    rows = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    met = rows.join(applicants, KEY, "full").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.count_if(F.col("labelled") & F.col("n").isNull()).alias("applicants_without_rows"),
+        F.coalesce(F.sum(F.when(F.col("labelled").isNull(), F.col("n"))), F.lit(0)).alias("orphan_rows"))
+    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    if loans is None:
+        unknown = df.sparkSession.range(1).select(F.lit(None).cast("long").alias("unknown_loan_rows"))
+    else:
+        unknown = df.groupBy("SK_ID_PREV").agg(F.count(F.lit(1)).alias("n")).join(loans, "SK_ID_PREV", "left_anti").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_loan_rows"))
+    return met.crossJoin(distinct).crossJoin(unknown).select(  # one row each
+        F.lit(name).alias("table_name"), "rows", "applicants_without_rows", "orphan_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "unknown_loan_rows")
 
 
 def history_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Applicants without history, orphan rows, unknown loans and repeated rows per history table."""
-    labelled = tables.read_raw(spark, base, APPLICATIONS).select(KEY).distinct()
-    new = tables.read_raw(spark, base, NEW_APPLICATIONS).select(KEY)
-    known = labelled.unionByName(new).distinct()
+    known = tables.read_raw(spark, base, APPLICATIONS).select(KEY, F.lit(True).alias("labelled")).unionByName(
+        tables.read_raw(spark, base, NEW_APPLICATIONS).select(KEY, F.lit(False).alias("labelled")))
+    applicants = known.groupBy(KEY).agg(F.max("labelled").alias("labelled"))
     loans = tables.read_raw(spark, base, PREVIOUS).select("SK_ID_PREV").distinct()
     parts = [
-        _coverage("bureau", tables.read_raw(spark, base, BUREAU), labelled, known, None),
-        _coverage("previous_applications", tables.read_raw(spark, base, PREVIOUS), labelled, known, None),
-        _coverage("installments", tables.read_raw(spark, base, INSTALLMENTS), labelled, known, loans),
+        _coverage("bureau", tables.read_raw(spark, base, BUREAU), applicants, None),
+        _coverage("previous_applications", tables.read_raw(spark, base, PREVIOUS), applicants, None),
+        _coverage("installments", tables.read_raw(spark, base, INSTALLMENTS), applicants, loans),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

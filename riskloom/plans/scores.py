@@ -79,7 +79,19 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.curve_summary(scored(spark, base))
+    return metrics.scorecard(scored(spark, base))
+
+
+def evaluate_model(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.evaluate_model(scored(spark, base))
+
+
+def calibration_table(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.calibration_table(scored(spark, base))
+
+
+def swap_set(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.swap_set(scored(spark, base))
 
 
 def decile_table(spark: SparkSession, base: str) -> DataFrame:

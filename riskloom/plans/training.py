@@ -279,11 +279,10 @@ def prepare_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def align_features(spark: SparkSession, base: str) -> DataFrame:
-    """New applicants' scoring-time features given the training feature columns in training order."""
-    train = build_feature_table(spark, base)
-    feats = modeling.feature_columns(train)
-    new = serving_features(tables.load(spark, base, NEW_APPLICATIONS))
-    return cleaning.align_features(new, feats, keep=(KEY,))
+    """New applicants' own columns and scoring-time features, as the saved model's feature columns in its order."""
+    feats = json.loads(_read_text(spark, os.path.join(train_models(spark, base), "features")))
+    new = tables.load(spark, base, NEW_APPLICATIONS)
+    return cleaning.align_features(serving_features(new, keep=[c for c in new.columns if c != KEY]), feats, keep=(KEY,))
 
 
 def standardize_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -23,6 +23,8 @@ PREVIOUS = "previous_applications"
 INSTALLMENTS = "installments"
 SCORE_LOG = "score_log"
 SCORE_REQUESTS = "score_requests"
+APPLICATION_DATES = "application_dates"
+BATCH_SCORES = "batch_scores"
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
