@@ -30,6 +30,7 @@ from riskloom.llm.scratch import Scratch
 GRAM = 32
 PLACE_BITS = 24
 TOGETHER = 50_000
+LOT = 2_000
 
 
 def _hashes(raw: bytes, length: int) -> np.ndarray:
@@ -72,18 +73,41 @@ def _to_spans(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[first], np.diff(np.append(first, len(places)))
 
 
+def _merge_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Settle runs (owner, first, n, gram, content) that have equal content within one lot of texts.
+
+    The first of them stays, to meet the runs of other lots. The others are joined
+    to long spans, each with a gram of its own, so that many copies of a text become
+    few rows that spread over all tasks. Returns the rows and which are known to be repeated.
+    """
+    _, one, which, times = np.unique(rows[:, 4], return_index=True, return_inverse=True, return_counts=True)
+    known = times[which] > 1
+    stays = ~known
+    stays[one] = True
+    more = rows[~stays]
+    goes_on = (more[1:, 0] == more[:-1, 0]) & (more[1:, 1] == more[:-1, 1] + more[:-1, 2])
+    begins = np.flatnonzero(np.append(True, ~goes_on)) if len(more) else np.zeros(0, np.int64)
+    spans = more[begins]
+    if len(spans):
+        spans[:, 2] = np.add.reduceat(more[:, 2], begins)
+        spans[:, 3] = mixed((spans[:, 4] + spans[:, 0] * 1_000_003).view(np.uint64) * ODD).view(np.int64)
+    return np.concatenate([rows[stays], spans]), np.concatenate([known[stays], np.ones(len(spans), bool)])
+
+
 def _find_runs(docs: DataFrame, length: int) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                some = b.slice(at, 500)
-                found = [list(runs((t.as_py() or "").encode("utf-8", "replace"), length)) for t in some.column(2)]
-                owner = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
-                rows = np.array([r for rows in found for r in rows], np.int64).reshape(-1, 4)
-                yield pa.RecordBatch.from_arrays([some.column(0).take(owner), some.column(1).take(owner), *map(pa.array, rows.T)],
-                                                 names=["id", "mark", "first", "n", "gram", "content"])
+            for at in range(0, b.num_rows, LOT):
+                some = b.slice(at, LOT)
+                found = [np.array(list(runs((t.as_py() or "").encode("utf-8", "replace"), length)), np.int64).reshape(-1, 4) for t in some.column(2)]
+                owner = np.repeat(np.arange(len(found)), list(map(len, found)))
+                rows, known = _merge_copies(np.column_stack([owner, np.concatenate(found)]))
+                owner = pa.array(rows[:, 0])
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0).take(owner), some.column(1).take(owner), *(pa.array(c) for c in rows.T[1:]), pa.array(known)],
+                    names=["id", "mark", "first", "n", "gram", "content", "known"])
 
-    return docs.mapInArrow(each, "id long, mark long, first long, n long, gram long, content long")
+    return docs.mapInArrow(each, "id long, mark long, first long, n long, gram long, content long, known boolean")
 
 
 def _cut_contents(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
@@ -170,8 +194,8 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     met = _find_runs(texts.select("id", "mark", "text"), length) \
         .withColumn("differ", F.min("content").over(gram) != F.max("content").over(gram)) \
         .withColumn("times", F.count("*").over(same)).withColumn("place", F.row_number().over(same.orderBy("id", "mark", "first")))
-    met = scratch.keep(met.where("times > 1 OR differ").selectExpr(
-        "id", "mark", "first", "n", "gram", "times > 1 AS repeated", "differ AND place = 1 AS unclear"), "runs")
+    met = scratch.keep(met.where("times > 1 OR known OR differ").selectExpr(
+        "id", "mark", "first", "n", "gram", "times > 1 OR known AS repeated", "differ AND place = 1 AS unclear"), "runs")
 
     contents = _cut_contents(texts.select("id", "mark", "text"), met.where("unclear"), length)
     compared = scratch.keep(_compare(contents, length), "compared")
