@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.grams import ODD, ODDER, SIZE, grams, mixed
+from riskloom.llm.grams import ODD, SIZE, grams, mixed
 from riskloom.llm.scratch import Scratch
 
 BANDS, ROWS = 9, 4
+#: A mask and an odd factor for each hash function; 32 bits are enough for the grams of one line.
 SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * ODD)
+MASKS, FACTORS = (SEEDS >> np.uint64(32)).astype(np.uint32), SEEDS.astype(np.uint32) | np.uint32(1)
 SMALL_BUCKET = 32
 CHUNK_BYTES = 1 << 16
 
@@ -35,11 +37,11 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     sizes = np.array(list(map(len, lines)), np.int64)
     n = sizes - SIZE + 1
     inside = np.arange(n.sum()) + np.repeat(np.arange(len(lines)) * (SIZE - 1), n)
-    hashes, firsts = mixed(grams(b"".join(lines))[inside] * ODD), n.cumsum() - n
+    hashes, firsts = (mixed(grams(b"".join(lines))[inside] * ODD) >> np.uint64(32)).astype(np.uint32), n.cumsum() - n
     keys = np.zeros((len(lines), BANDS), np.uint64)
     for band in range(BANDS):
-        for seed in SEEDS[band * ROWS:(band + 1) * ROWS]:
-            keys[:, band] = keys[:, band] * ODD + np.minimum.reduceat((hashes ^ seed) * ODDER, firsts)
+        for i in range(band * ROWS, (band + 1) * ROWS):
+            keys[:, band] = keys[:, band] * ODD + np.minimum.reduceat((hashes ^ MASKS[i]) * FACTORS[i], firsts)
         keys[:, band] = mixed(keys[:, band] + SEEDS[band])
     return keys.view(np.int64)
 
@@ -125,12 +127,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose sets of grams have a Jaccard similarity of ``least`` or more."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            pairs = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
+            sets = {line: set(grams(line).tolist()) for line in {x for pair in pairs for x in pair}}
             keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.unique(grams(x)), np.unique(grams(y))
-                both = len(x) + len(y) - len(np.union1d(x, y)) if least * max(len(x), len(y)) <= min(len(x), len(y)) else 0
-                keep.append(both >= least * (len(x) + len(y) - both))
+            for x, y in pairs:
+                both = len(sets[x] & sets[y])
+                keep.append(both >= least * (len(sets[x]) + len(sets[y]) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     x, y = (texts.select(F.col("line").alias(end), F.col("bytes").alias(f"{end}_bytes")) for end in "ab")
