@@ -28,7 +28,7 @@ CACHED_WORDS = 700_000
 END = 1
 #: Of the characters up to U+00FF: lower-case letters, and runs of what is neither letter, digit nor white space, before white space.
 LATIN_WORD = "[a-z\u00df-\u00f6\u00f8-\u00ff]+"
-STOPS = r"[\x00-\x08!-/:-@\[-`{-\x84\x86-\x9f\xa1-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7]+(?=[ \n])"
+STOPS = r"[\x00-\x08\x0e-\x1f!-/:-@\[-`{-\x84\x86-\x9f\xa1-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7]+(?=[ \n])"
 BLOCKS = "part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, firsts array<long>, words binary"
 
 
