@@ -22,15 +22,19 @@ from riskloom.llm.grams import ODD, mixed
 from riskloom.llm.scratch import Scratch
 
 SHINGLE = 5
-FUNCTIONS = 4
+FUNCTIONS = 3
 SEEDS = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64) * ODD)
 PLACE_BITS = 24
 GAP = 12
+MARGIN = 100
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Hashes of a text's five-word shingles, A-Z in lower case."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
+def split_words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").lower().split()
+
+
+def shingles(words: list[bytes]) -> np.ndarray:
+    """Hashes of the five-word shingles of a text."""
     n = len(words) - SHINGLE + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
@@ -122,27 +126,44 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 for doc, text in zip(batch.column(0).slice(at, 500).to_pylist(), batch.column(1).slice(at, 500)):
-                    row = shingles(text.as_py())
+                    row = shingles(split_words(text.as_py()))
                     for seed in SEEDS:
                         rows += [(s, doc, p, p - a, b - p) for s, a, p, b in compact_windows(row, least, seed)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 5).T],
                                                  names=["signature", "doc_id", "place", "before", "after"])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The piece of each later document that may be in the earlier one."""
+        for batch in batches:
+            for doc, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                own, rows = split_words(text.as_py()), []
+                for m in found:
+                    low = max(0, m["low"] - MARGIN)
+                    rows.append((m["a"], max(0, m["a_low"] - MARGIN), m["a_high"] + MARGIN, doc, low, b" ".join(own[low:m["high"] + MARGIN])))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 5 else pa.int64()) for i, c in enumerate(zip(*rows))],
+                                                 names=["a", "a_low", "a_high", "b", "b_low", "piece"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64()] * 6 + [pa.float64()]
+        kinds, last, own = [pa.int64()] * 6 + [pa.float64()], None, []
         for batch in batches:
-            rows = [(doc, i, n + SHINGLE - 1, other, j, m + SHINGLE - 1, s)
-                    for other, doc, x, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3))
-                    for i, n, j, m, s in common_passages(shingles(x.as_py()), shingles(y.as_py()), least, similarity)]
+            rows = []
+            for text, a, low, high, b, b_low, piece in zip(batch.column(0), *(c.to_pylist() for c in batch.columns[1:])):
+                if a != last:  # rows of one earlier document come together
+                    last, own = a, split_words(text.as_py())
+                rows += [(b, b_low + i, n + SHINGLE - 1, a, low + j, m + SHINGLE - 1, s) for i, n, j, m, s in common_passages(
+                    shingles(own[low:high]), shingles(piece.split()), least, similarity)]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, kinds)], names=names)
 
     names = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "match_n_words", "similarity"]
     windows = texts.mapInArrow(read, "signature long, doc_id long, place long, before long, after long")
-    first = F.first(F.struct("doc_id", "before", "after")).over(Window.partitionBy("signature").orderBy("doc_id", "place"))
+    first = F.first(F.struct("doc_id", "place", "before", "after")).over(Window.partitionBy("signature").orderBy("doc_id", "place"))
     pairs = Scratch(docs.sparkSession, "passages").keep(
         windows.withColumn("first", first).where("first.doc_id <> doc_id")
         .where(F.least("before", "first.before") + F.least("after", "first.after") + 1 >= int(least * similarity))
-        .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    earlier, later = texts.toDF("a", "a_text"), texts.toDF("b", "b_text")
-    return pairs.join(later, "b").join(earlier, "a").select("a", "b", "a_text", "b_text").mapInArrow(
+        .groupBy(F.col("doc_id").alias("b"), F.col("first.doc_id").alias("a")).agg(
+            F.min("place").alias("low"), F.max("place").alias("high"), F.min("first.place").alias("a_low"), F.max("first.place").alias("a_high")), "pairs")
+    listed = pairs.groupBy(F.col("b").alias("doc_id")).agg(F.collect_list(F.struct("a", "low", "high", "a_low", "a_high")).alias("found"))  # fewer than its windows
+    pieces = texts.join(listed, "doc_id").select("doc_id", "text", "found") \
+        .mapInArrow(cut, "a long, a_low long, a_high long, b long, b_low long, piece binary")
+    return texts.join(pieces, F.col("doc_id") == F.col("a")).select("text", "a", "a_low", "a_high", "b", "b_low", "piece").mapInArrow(
         compare, ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in names)).distinct()
