@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["applications", "new_applications", "bureau", "previous_applications", "installments", "score_log",
-          "score_requests"]
+          "score_requests", "application_dates", "batch_scores"]
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:
@@ -26,6 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, pd.Timestamp) and v == v.normalize():
+        return v.date()  # DuckDB's dates arrive as midnights
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
