@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark import keyword_only
+from pyspark import SparkContext, keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -140,6 +140,17 @@ def boosted(n_trees: int, weight_col: str = "weight", leaf_col: str = "") -> GBT
     return g
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The ensemble of the first ``n`` trees of a fitted one, as if growth had stopped there."""
+    j, gateway = model._java_obj, SparkContext._gateway
+    kind = gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    trees, weights = gateway.new_array(kind, n), gateway.new_array(gateway.jvm.double, n)
+    for i in range(n):
+        trees[i], weights[i] = j.trees()[i], float(model.treeWeights[i])
+    return GBTClassificationModel(gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{n}", trees, weights, model.numFeatures, 2))
+
+
 def probability(df: DataFrame, out: str = "prob") -> DataFrame:
     return df.withColumn(out, vector_to_array(F.col("probability")).getItem(1))
 

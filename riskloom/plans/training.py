@@ -65,7 +65,8 @@ def _grow_boosted(spark: SparkSession, train_vec: DataFrame, valid_vec: DataFram
     MLlib cannot add trees to a fitted ensemble, so the ensemble is refitted
     with a larger size when the rule has not fired yet; the same seed and
     data reproduce the earlier trees, so the per-tree AUCs of the smaller fit
-    are a prefix of the larger one.
+    are a prefix of the larger one. Returns the best size, the AUC after each
+    tree, and the trees up to the best size.
     """
     size = FIRST_GROWTH
     while True:
@@ -78,7 +79,7 @@ def _grow_boosted(spark: SparkSession, train_vec: DataFrame, valid_vec: DataFram
         best, last = modeling.early_stopping(rows)
         if last - best >= modeling.PATIENCE or size >= modeling.MAX_TREES:
             kept = [(i, a) for i, a in rows if i <= last]
-            return best, kept
+            return best, kept, modeling.first_trees(model, max(best, 1))
         size = min(modeling.MAX_TREES, size * 2)
 
 
@@ -119,11 +120,10 @@ def train_models(spark: SparkSession, base: str) -> str:
     gb_train = _materialize(asm.transform(plain.transform(splitting.with_weights(staged_train, "scale_pos"))),
                             os.path.join(root, "boosted_train"))
     gb_valid = asm.transform(plain.transform(staged_test))
-    best, growth = _grow_boosted(spark, gb_train, gb_valid, os.path.join(root, "growth"))
+    best, growth, gb_model = _grow_boosted(spark, gb_train, gb_valid, os.path.join(root, "growth"))
     rows = [(i, float(a) if a is not None else None, i == best) for i, a in growth]
     spark.createDataFrame(rows, "iteration int, valid_auc double, is_best boolean").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(root, "best_iteration"))
-    gb_model = modeling.boosted(max(best, 1)).fit(gb_train)
     boosted_pipe = PipelineModel(stages=[clean, feats, plain, asm, gb_model])
     boosted_pipe.write().overwrite().save(os.path.join(root, "boosted"))
     gb_model.write().overwrite().save(os.path.join(root, "boosted_trees"))
@@ -238,8 +238,7 @@ def model_roundtrip_check(spark: SparkSession, base: str) -> DataFrame:
         (F.col("model") == "boosted") & (F.col("split") == "test")).select(KEY, LABEL, F.col("prob").alias("p0"))
     reloaded = PipelineModel.load(os.path.join(root, "boosted"))
     saved_feats = json.loads(_read_text(spark, os.path.join(root, "features")))
-    test_raw = attached_applications(spark, base).join(
-        spark.read.parquet(os.path.join(root, "split")).where(F.col("split") == "test").select(KEY), KEY, "inner")
+    test_raw = spark.read.parquet(os.path.join(root, "labelled")).where(F.col("split") == "test").drop("split")
     after = modeling.probability(reloaded.transform(test_raw)).select(KEY, F.col("prob").alias("p1"))
     both = before.join(after, KEY, "inner")
     a0 = metrics.roc_auc(both.select(F.lit("m").alias("model"), LABEL, F.col("p0").alias("prob")), ["model"])

@@ -20,3 +20,13 @@ def test_population_stats_match_numpy(spark):
 
 def test_population_stats_of_no_columns(spark):
     assert modeling.population_stats(spark.range(3), []) == []
+
+
+def test_the_first_trees_are_those_of_a_smaller_fit(spark):
+    rows = [(i, math.sin(i), math.cos(3 * i), int(math.sin(i) + math.cos(3 * i) ** 2 > 0.6), 1.0) for i in range(1500)]
+    table = modeling.assembler(["a", "b"]).transform(spark.createDataFrame(rows, "SK_ID_CURR long, a double, b double, TARGET long, weight double"))
+    cut = modeling.first_trees(modeling.boosted(6).fit(table), 3)
+    small = modeling.boosted(3).fit(table)
+    assert cut.getNumTrees == 3
+    scores = [[r["prob"] for r in modeling.probability(m.transform(table)).orderBy("SK_ID_CURR").select("prob").collect()] for m in (cut, small)]
+    assert scores[0] == scores[1]
