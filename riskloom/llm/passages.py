@@ -27,6 +27,7 @@ SEEDS = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64) * ODD)
 PLACE_BITS = 24
 GAP = 12
 MARGIN = 100
+MANY = 8
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -76,6 +77,25 @@ def compact_windows(row: np.ndarray, least: int, seed: np.uint64) -> list[tuple[
     return windows
 
 
+def pair_copies(rows: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair the windows (signature, doc_id, place, before, after) of one lot whose signature more than ``MANY`` of them share.
+
+    The first of them stays, to meet the windows of other lots. The others are paired
+    with it and get a signature of their own, so that a passage with very many copies
+    spreads over all tasks. Returns the rows, the first window of each one's
+    signature, and which rows are paired with it.
+    """
+    rows = rows[np.lexsort((rows[:, 2], rows[:, 1], rows[:, 0]))]
+    begins = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
+    times = np.diff(np.append(begins, len(rows)))
+    first = rows[np.repeat(begins, times)]
+    common = np.minimum(rows[:, 3], first[:, 3]) + np.minimum(rows[:, 4], first[:, 4]) + 1
+    paired = (np.repeat(times, times) > MANY) & (rows[:, 1] != first[:, 1]) & (common >= overlap)
+    own = (rows[:, 0] + rows[:, 1] * 1_000_003 + rows[:, 2])[paired]
+    rows[paired, 0] = mixed(own.view(np.uint64) * ODD).view(np.int64)
+    return rows, first, paired
+
+
 def common_passages(x: np.ndarray, y: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Passages of ``y`` that ``x`` has too: first shingle and count in y, the same in x, and their Jaccard similarity.
 
@@ -113,12 +133,14 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
     Of all documents whose windows meet, each is compared with the one of the
     smallest doc_id, so that the pairs grow with the documents and not with the
     square of a passage's copies; a passage that is common to thousands of documents is
-    reported once for each of them. Returns one row per passage: doc_id,
+    reported once for each of them, and its copies that are read together may be
+    compared with the first among these instead. Returns one row per passage: doc_id,
     first_word, n_words, match_doc_id, match_first_word, match_n_words and
     similarity (Jaccard, of five-word shingles). Documents without a doc_id, with
     short texts or without text give no rows. Repeated rows count once.
     """
     least = words - SHINGLE + 1
+    overlap = int(least * similarity)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +151,9 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
                     row = shingles(split_words(text.as_py()))
                     for seed in SEEDS:
                         rows += [(s, doc, p, p - a, b - p) for s, a, p, b in compact_windows(row, least, seed)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 5).T],
-                                                 names=["signature", "doc_id", "place", "before", "after"])
+                made, first, paired = pair_copies(np.array(rows, np.int64).reshape(-1, 5), overlap)
+                found = pa.StructArray.from_arrays([pa.array(first[:, 1]), pa.array(first[:, 2])], names=["doc_id", "place"], mask=pa.array(~paired))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, made.T), found], names=["signature", "doc_id", "place", "before", "after", "found"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The piece of each later document that may be in the earlier one."""
@@ -155,13 +178,15 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, kinds)], names=names)
 
     names = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "match_n_words", "similarity"]
-    windows = texts.mapInArrow(read, "signature long, doc_id long, place long, before long, after long")
+    windows = texts.mapInArrow(read, "signature long, doc_id long, place long, before long, after long, found struct<doc_id:long,place:long>")
     first = F.first(F.struct("doc_id", "place", "before", "after")).over(Window.partitionBy("signature").orderBy("doc_id", "place"))
     pairs = Scratch(docs.sparkSession, "passages").keep(
-        windows.withColumn("first", first).where("first.doc_id <> doc_id")
-        .where(F.least("before", "first.before") + F.least("after", "first.after") + 1 >= int(least * similarity))
-        .groupBy(F.col("doc_id").alias("b"), F.col("first.doc_id").alias("a")).agg(
-            F.min("place").alias("low"), F.max("place").alias("high"), F.min("first.place").alias("a_low"), F.max("first.place").alias("a_high")), "pairs")
+        windows.withColumn("first", first).withColumn("met", F.when(
+            F.expr(f"first.doc_id <> doc_id AND least(before, first.before) + least(after, first.after) + 1 >= {overlap}"),
+            F.struct("first.doc_id", "first.place")))
+        .withColumn("found", F.coalesce("found", "met")).where("found IS NOT NULL")
+        .groupBy(F.col("doc_id").alias("b"), F.col("found.doc_id").alias("a")).agg(
+            F.min("place").alias("low"), F.max("place").alias("high"), F.min("found.place").alias("a_low"), F.max("found.place").alias("a_high")), "pairs")
     listed = pairs.groupBy(F.col("b").alias("doc_id")).agg(F.collect_list(F.struct("a", "low", "high", "a_low", "a_high")).alias("found"))  # fewer than its windows
     pieces = texts.join(listed, "doc_id").select("doc_id", "text", "found") \
         .mapInArrow(cut, "a long, a_low long, a_high long, b long, b_low long, piece binary")

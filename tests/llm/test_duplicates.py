@@ -106,6 +106,14 @@ def test_shared_passages_are_found_and_others_are_not(docs):
             assert mine == other
 
 
+def test_a_passage_with_very_many_copies_is_reported_for_each(spark):
+    common = " ".join(f"word{i}" for i in range(80))
+    made = [(i, f"{' '.join(f'own{i}x{j}' for j in range(30))} {common} end{i}") for i in range(300)]
+    got = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string").repartition(4)).collect()
+    assert {r["doc_id"] for r in got} == set(range(1, 300))
+    assert all(r["match_doc_id"] < r["doc_id"] and (r["first_word"], r["n_words"]) == (30, 80) for r in got)
+
+
 def test_edited_benchmark_passages_are_found(spark, docs):
     passage = "Seven grey herons stood along the canal while the mill wheel turned slowly in the rain."
     edited = passage.replace("grey", "gray").replace("mill wheel", "millwheel").upper().replace(" ", "\n ")
