@@ -111,6 +111,11 @@ def sentinel_to_null(c: str | Column, sentinel=EMPLOYMENT_SENTINEL) -> Column:
     return F.when(c == F.lit(float(sentinel)), F.lit(None).cast("double")).otherwise(c)
 
 
+def utc_day(t: str | Column) -> Column:
+    """A timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
 def age_band(age_years: str | Column, edges=AGE_BAND_EDGES) -> Column:
     """Band code 0.0, 1.0, ... for right-closed bands between ``edges``; NULL outside."""
     a = col(age_years)

@@ -27,9 +27,9 @@ def tenths(df: DataFrame, keys: list[str]) -> DataFrame:
     return cum.groupBy(*keys).agg(F.array(*edges).alias("edges"))
 
 
-def _bin(value: Column) -> Column:
+def bin_of(value: Column, edges: str | Column = "edges") -> Column:
     """The number of edges below a value; -1 for a missing value, 0 where a variable has no edges."""
-    below = F.coalesce(F.size(F.filter("edges", lambda e: e < value)), F.lit(0))
+    below = F.coalesce(F.size(F.filter(edges, lambda e: e < value)), F.lit(0))
     return F.when(value.isNull(), F.lit(-1)).otherwise(below)
 
 
@@ -43,7 +43,7 @@ def stability_index(train: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     edges = tenths(train, keys)
 
     def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.join(edges, keys, "left").groupBy(*keys, _bin(F.col("value")).alias("bin")).agg(F.count(F.lit(1)).alias(name))
+        return df.join(edges, keys, "left").groupBy(*keys, bin_of(F.col("value")).alias("bin")).agg(F.count(F.lit(1)).alias(name))
 
     both = counts(train, "t").join(counts(batch, "b"), [*keys, "bin"], "full").fillna(0, ["t", "b"])
     sizes = both.groupBy(*keys).agg(F.sum("t").alias("n_train"), F.sum("b").alias("n_batch")).where("n_train > 0 AND n_batch > 0")
@@ -51,6 +51,17 @@ def stability_index(train: DataFrame, batch: DataFrame, keys: list[str]) -> Data
         F.sum(_divergence(F.col("b") / F.col("n_batch"), F.col("t") / F.col("n_train"))).alias("psi"))
 
 
+def bin_shares(bins: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., n, shares) of counted bins (keys..., bin, n): the share of every bin, that of missing values first."""
+    parts = [F.sum(F.when(F.col("bin") == b, F.col("n")).otherwise(0)) / F.sum("n") for b in range(-1, PARTS)]
+    return bins.groupBy(*keys).agg(F.sum("n").alias("n"), F.array(*parts).alias("shares"))
+
+
+def shares_distance(a: str, b: str) -> Column:
+    """The population stability index between two columns of bin shares."""
+    return F.aggregate(F.zip_with(a, b, _divergence), F.lit(0.0), lambda total, x: total + x)
+
+
 def information_value(df: DataFrame, label: str) -> DataFrame:
     """(feature, bins, iv, missing_iv) of every column but the label.
 
@@ -61,7 +72,7 @@ def information_value(df: DataFrame, label: str) -> DataFrame:
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != label]
     long = unpivot(df, numbers, [label], "feature")
     binned = long.join(tenths(long, ["feature"]), "feature", "left").select(
-        "feature", label, F.when(F.col("value").isNotNull(), _bin(F.col("value")).cast("string")).alias("bin"))
+        "feature", label, F.when(F.col("value").isNotNull(), bin_of(F.col("value")).cast("string")).alias("bin"))
     if texts:
         binned = binned.unionByName(unpivot(df, texts, [label], "feature", "STRING").withColumnRenamed("value", "bin"))
     bins = binned.groupBy("feature", "bin").agg(F.count_if(F.col(label) == 0).alias("good"), F.count_if(F.col(label) == 1).alias("bad"))

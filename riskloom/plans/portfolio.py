@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import utc_day
 from riskloom.operators import binning, cleaning, features, history, profiling
 from riskloom.operators.ordering import running_totals
 from riskloom.sources import tables
@@ -32,8 +33,7 @@ RANKED_FEATURES = ["CREDIT_TO_INCOME_RATIO", "ANNUITY_TO_INCOME_RATIO", "EXT_SOU
 
 def utc_month(t: str | Column) -> Column:
     """First day of a timestamp's month in UTC, whatever the session's time zone."""
-    days = F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int")
-    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+    return F.trunc(utc_day(t), "month")
 
 
 def vintage_default_rate(spark: SparkSession, base: str) -> DataFrame:

@@ -16,16 +16,29 @@ from __future__ import annotations
 
 import json
 import os
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, history, metrics, modeling, policy, splitting
+from riskloom.functions.columns import utc_day
+from riskloom.operators import cleaning, explaining, history, metrics, modeling, policy, splitting
 from riskloom.operators.features import SERVING_FEATURES, serving_features
 from riskloom.operators.ordering import top_k
 from riskloom.sources import tables
-from riskloom.sources.tables import APPLICATIONS, BUREAU, INSTALLMENTS, KEY, LABEL, NEW_APPLICATIONS, PREVIOUS
+from riskloom.sources.tables import (
+    APPLICATION_DATES,
+    APPLICATIONS,
+    BUREAU,
+    INSTALLMENTS,
+    KEY,
+    LABEL,
+    NEW_APPLICATIONS,
+    PREVIOUS,
+)
 from riskloom.storage import artefact_folder, input_fingerprint, run_folder
 
 TRAINING_TABLES = [APPLICATIONS, BUREAU, PREVIOUS, INSTALLMENTS]
@@ -83,6 +96,42 @@ def _grow_boosted(spark: SparkSession, train_vec: DataFrame, valid_vec: DataFram
         size = min(modeling.MAX_TREES, size * 2)
 
 
+class Fitted(NamedTuple):
+    """Both classifiers, the stages that prepare cleaned rows for them, and how the trees were chosen."""
+
+    plain: modeling.PrepareModel
+    scaled: modeling.PrepareModel
+    assembler: VectorAssembler
+    logistic: LogisticRegressionModel
+    boosted: GBTClassificationModel
+    best: int
+    growth: list[tuple[int, float]]
+
+
+def _fit_both(spark: SparkSession, train: DataFrame, grown_on: DataFrame, valid: DataFrame, folder: str) -> Fitted:
+    """Fit the logistic regression on ``train``; grow trees on ``grown_on`` until ``valid`` shows no more gain."""
+    plain = modeling.prepare_stage(train, standardize=False)
+    scaled = modeling.prepare_stage(train, standardize=True)
+    asm = modeling.assembler(plain.features())
+    # Logistic regression: standardized inputs, balanced class weights.
+    weighted = asm.transform(scaled.transform(splitting.with_weights(train, "balanced")))
+    logistic = modeling.logistic(float(train.count())).fit(weighted)
+    # Boosted trees: positives weighted negatives / positives.
+    gb_train = _materialize(asm.transform(plain.transform(splitting.with_weights(grown_on, "scale_pos"))),
+                            os.path.join(folder, "boosted_train"))
+    best, growth, boosted = _grow_boosted(spark, gb_train, asm.transform(plain.transform(valid)), os.path.join(folder, "growth"))
+    return Fitted(plain, scaled, asm, logistic, boosted, best, growth)
+
+
+def _score_both(fitted: Fitted, staged: DataFrame) -> DataFrame:
+    """(key, label, model, prob) of both models for cleaned rows."""
+    parts = []
+    for name, prep, model in (("logistic", fitted.scaled, fitted.logistic), ("boosted", fitted.plain, fitted.boosted)):
+        scored = modeling.probability(model.transform(fitted.assembler.transform(prep.transform(staged))))
+        parts.append(scored.select(KEY, LABEL, F.lit(name).alias("model"), "prob"))
+    return parts[0].unionByName(parts[1])
+
+
 def train_models(spark: SparkSession, base: str) -> str:
     """Fit both models on ``base``'s tables (or reuse an earlier fit of the same files)."""
     fp = input_fingerprint(spark, [tables.table_path(base, t) for t in TRAINING_TABLES])
@@ -104,48 +153,29 @@ def train_models(spark: SparkSession, base: str) -> str:
     staged_train = _materialize(feats.transform(clean.transform(train_raw)), os.path.join(root, "staged_train"))
     staged_test = _materialize(feats.transform(clean.transform(test_raw)), os.path.join(root, "staged_test"))
 
-    plain = modeling.prepare_stage(staged_train, standardize=False)
-    scaled = modeling.prepare_stage(staged_train, standardize=True)
-    feature_list = plain.features()
-    asm = modeling.assembler(feature_list)
-    n_train = staged_train.count()
-
-    # Logistic regression: standardized inputs, balanced class weights.
-    lr_train = asm.transform(scaled.transform(splitting.with_weights(staged_train, "balanced")))
-    lr_model = modeling.logistic(float(n_train)).fit(lr_train)
-    logistic_pipe = PipelineModel(stages=[clean, feats, scaled, asm, lr_model])
+    both = _fit_both(spark, staged_train, staged_train, staged_test, root)  # the test side stops the growth
+    feature_list = both.plain.features()
+    logistic_pipe = PipelineModel(stages=[clean, feats, both.scaled, both.assembler, both.logistic])
     logistic_pipe.write().overwrite().save(os.path.join(root, "logistic"))
-
-    # Boosted trees: positives weighted negatives / positives, early stopping on the test side.
-    gb_train = _materialize(asm.transform(plain.transform(splitting.with_weights(staged_train, "scale_pos"))),
-                            os.path.join(root, "boosted_train"))
-    gb_valid = asm.transform(plain.transform(staged_test))
-    best, growth, gb_model = _grow_boosted(spark, gb_train, gb_valid, os.path.join(root, "growth"))
-    rows = [(i, float(a) if a is not None else None, i == best) for i, a in growth]
+    rows = [(i, float(a) if a is not None else None, i == both.best) for i, a in both.growth]
     spark.createDataFrame(rows, "iteration int, valid_auc double, is_best boolean").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(root, "best_iteration"))
-    boosted_pipe = PipelineModel(stages=[clean, feats, plain, asm, gb_model])
+    boosted_pipe = PipelineModel(stages=[clean, feats, both.plain, both.assembler, both.boosted])
     boosted_pipe.write().overwrite().save(os.path.join(root, "boosted"))
-    gb_model.write().overwrite().save(os.path.join(root, "boosted_trees"))
+    both.boosted.write().overwrite().save(os.path.join(root, "boosted_trees"))
     _write_text(spark, os.path.join(root, "features"), json.dumps(feature_list))
 
     # Scores of both models on both sides, from the staged tables.
-    scored_parts = []
-    for name, prep, model in (("logistic", scaled, lr_model), ("boosted", plain, gb_model)):
-        for side, staged in (("train", staged_train), ("test", staged_test)):
-            s = modeling.probability(model.transform(asm.transform(prep.transform(staged))))
-            scored_parts.append(s.select(KEY, LABEL, F.lit(name).alias("model"), F.lit(side).alias("split"), "prob"))
-    scores = scored_parts[0]
-    for p in scored_parts[1:]:
-        scores = scores.unionByName(p)
-    scores = _materialize(scores, os.path.join(root, "scores"))
+    train_scores, test_scores = (_score_both(both, staged).withColumn("split", F.lit(side))
+                                 for side, staged in (("train", staged_train), ("test", staged_test)))
+    scores = _materialize(train_scores.unionByName(test_scores), os.path.join(root, "scores"))
 
     test = scores.where(F.col("split") == "test")
     summary = metrics.curve_summary(scores, ["model", "split"])
     thr = policy.optimal_threshold(policy.threshold_sweep(test, groups=["model"]), groups=["model"])
     sizes = split.groupBy().agg(F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).alias("n_train"),
                                 F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).alias("n_test")).first()
-    trees = {"logistic": None, "boosted": int(gb_model.getNumTrees)}
+    trees = {"logistic": None, "boosted": int(both.boosted.getNumTrees)}
     s_test = summary.where(F.col("split") == "test").select("model", F.col("auc").alias("auc"), "ks")
     s_train = summary.where(F.col("split") == "train").select("model", F.col("auc").alias("auc_train"))
     out = s_test.join(s_train, "model").join(thr.select("model", F.col("threshold").alias("optimal_threshold")),
@@ -188,6 +218,36 @@ def best_iteration(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(train_models(spark, base), "best_iteration"))
 
 
+def out_of_time_validation(spark: SparkSession, base: str, test_months: int = 6) -> DataFrame:
+    """Train both models on the earlier application months and test them on each of the latest ones.
+
+    Everything is fitted and chosen on the earlier months; a fifth of their rows
+    decides the number of trees. Applicants without a date are left out. Without both
+    classes in the earlier months there is no model and no row.
+    """
+    months = tables.read_raw(spark, base, APPLICATION_DATES).select(KEY, F.trunc(utc_day("applied_at"), "month").alias("test_month"))
+    folder = run_folder(spark, "out_of_time")
+    rows = _materialize(cleaning.drop_level(attached_applications(spark, base)), os.path.join(folder, "labelled"))
+    dated = rows.select(KEY, LABEL).join(months.where("test_month IS NOT NULL"), KEY)
+    first = dated.select("test_month").distinct().orderBy(F.desc("test_month")).limit(test_months).agg(F.min("test_month")).first()[0]
+    early = dated.where(F.col("test_month") < F.lit(first)).select(KEY, LABEL)
+    late = dated.where(F.col("test_month") >= F.lit(first))
+    if early.select(LABEL).distinct().count() < 2:
+        return spark.createDataFrame([], "model string, test_month date, n_train long, n long, defaults long, default_rate double, auc double, ks double")
+
+    split = _materialize(splitting.stratified_split(early), os.path.join(folder, "split"))
+    train_raw = rows.join(split.select(KEY, "split"), KEY)
+    clean = cleaning.fit_cleaning(train_raw.drop("split"))
+    feats = modeling.FeatureModel(state=json.dumps({"profile": "full"}))
+    grown_on, chosen_on, test = (_materialize(feats.transform(clean.transform(df)), os.path.join(folder, name)) for name, df in (
+        ("staged_train", train_raw.where("split = 'train'").drop("split")), ("staged_choice", train_raw.where("split = 'test'").drop("split")),
+        ("staged_test", rows.join(late.select(KEY), KEY, "left_semi"))))
+    both = _fit_both(spark, grown_on.unionByName(chosen_on), grown_on, chosen_on, folder)
+    scores = _materialize(_score_both(both, test).join(late.select(KEY, "test_month"), KEY), os.path.join(folder, "scores"))
+    return metrics.curve_summary(scores, ["model", "test_month"]).select(
+        "model", "test_month", F.lit(split.count()).cast("long").alias("n_train"), "n", "defaults", "default_rate", "auc", "ks")
+
+
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     pop = cleaning.drop_level(tables.load(spark, base, APPLICATIONS)).select(KEY, LABEL)
     return splitting.stratified_split(pop)
@@ -263,6 +323,15 @@ def batch_score_applications(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def explain_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """The five features that moved each new applicant's default probability most, from the saved boosted model."""
+    root = train_models(spark, base)
+    model = PipelineModel.load(os.path.join(root, "boosted"))
+    scored = modeling.probability(model.transform(attached_applications(spark, base, NEW_APPLICATIONS)), "default_probability")
+    leaves = explaining.read_leaves(spark, os.path.join(root, "boosted_trees"))
+    return explaining.explain(scored, KEY, leaves, json.loads(_read_text(spark, os.path.join(root, "features"))))
+
+
 def build_feature_table(spark: SparkSession, base: str) -> DataFrame:
     """The cleaned, engineered and history-enriched table the models are trained on."""
     attached = attached_applications(spark, base)

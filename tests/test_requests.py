@@ -1,6 +1,8 @@
 """Request validation on payloads made up for the test, and streams that stop and go on."""
 
 import json
+from datetime import UTC, date, datetime
+from math import log
 
 import pytest
 
@@ -48,6 +50,22 @@ def test_counts_go_on_after_a_stop(spark, tmp_path):
     assert (row["rows"], row["requests"], row["valid_requests"], row["duplicate_rows"]) == (17, 15, 10, 2)
 
 
+def test_drift_counts_each_request_once_in_its_week(spark, tmp_path):
+    schema = "request_id long, sent_at timestamp, payload string"
+    source, output, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
+    sunday, monday = datetime(2024, 3, 10, 23, 59, tzinfo=UTC), datetime(2024, 3, 11, tzinfo=UTC)
+    low = json.dumps(GOOD | {"EXT_SOURCE_1": 0.05})
+    for rows in ([(1, sunday, TEXT), (3, monday, low), (4, monday, "{")], [(1, sunday, TEXT), (2, sunday, TEXT)]):  # a retry after the restart
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        streams.start_drift_counts(spark, source, spark.createDataFrame([], schema).schema, {"EXT_SOURCE_1": [k / 10 for k in range(1, 10)]},
+                                   output, checkpoint).awaitTermination()
+    reference = spark.createDataFrame([("EXT_SOURCE_1", [0.0] + [0.1] * 10)], "field string, shares array<double>")
+    got = {r["week"]: r for r in streams.weekly_drift(spark, output, reference).collect()}
+    assert {w: r["requests"] for w, r in got.items()} == {date(2024, 3, 4): 2, date(2024, 3, 11): 1}
+    psi = 0.9 * log(10) + 9 * (0.0001 - 0.1) * log(0.0001 / 0.1)  # all requests of a week lie in one of ten equal bins
+    assert [r["psi"] for r in got.values()] == pytest.approx([psi, psi])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     from pyspark.ml import PipelineModel

@@ -44,3 +44,22 @@ def test_batch_scores_cover_every_kept_new_applicant(spark, base):
     assert scored.count() == new.count()
     assert scored.select("SK_ID_CURR").distinct().count() == scored.count()
     assert scored.where("default_probability < 0 OR default_probability > 1 OR default_probability IS NULL").count() == 0
+
+
+def test_explanations_add_up_for_every_new_applicant(spark, base):
+    got = training.explain_decisions(spark, base).toPandas()
+    scored = training.batch_score_applications(spark, base).toPandas().set_index("SK_ID_CURR")["default_probability"]
+    assert (got.groupby("SK_ID_CURR").size() == 5).all() and set(got["SK_ID_CURR"]) == set(scored.index)
+    one = got.groupby("SK_ID_CURR").agg(base=("base_log_odds", "first"), shown=("contribution", "sum"), others=("other_contributions", "first"))
+    want = (scored / (1 - scored)).map(math.log)
+    assert ((one.sum(axis=1) - want).abs() < 1e-6).all()
+
+
+def test_later_months_are_tested_with_models_of_earlier_ones(spark):
+    small = os.path.join(data_root(), "sf0.001")
+    got = training.out_of_time_validation(spark, small).toPandas()
+    dates = tables.read_raw(spark, small, tables.APPLICATION_DATES).where("applied_at IS NOT NULL")
+    known = tables.load(spark, small, tables.APPLICATIONS).where("CODE_GENDER IS NULL OR CODE_GENDER <> 'XNA'").join(dates, tables.KEY).count()
+    assert sorted(got.groupby("model").size()) == [6, 6]
+    assert (got["n_train"] + got.groupby("model")["n"].transform("sum") == known).all()
+    assert got["auc"].dropna().between(0, 1).all()
