@@ -9,7 +9,8 @@ places with one anchor form a run.
 1. Runs are brought together by anchor gram. Runs of equal content repeat as a
    whole. Runs that share a gram with another run but differ around it go on.
 2. The contents of those few runs meet again by gram, and are compared string by
-   string.
+   string. The runs of a gram with more than one lot of them are dealt to
+   several tasks, whose strings are then compared by their hashes.
 3. The strings found are cut from the texts.
 """
 
@@ -112,26 +113,26 @@ def _find_runs(docs: DataFrame, length: int) -> DataFrame:
 
 def _cut_contents(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
     """The bytes of the runs in ``unclear``, from the texts they lie in."""
-    listed = unclear.groupBy("id", "mark").agg(F.collect_list(F.struct("first", "n", "gram")).alias("runs"))  # as many as the text is long
+    listed = unclear.groupBy("id", "mark").agg(F.collect_list(F.struct("first", "n", "gram", "split")).alias("runs"))  # as many as the text is long
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for doc, mark, text, found in zip(*[c.to_pylist() if i != 2 else c for i, c in enumerate(b.columns)]):
                 raw = text.as_py().encode("utf-8", "replace")
-                rows = [(doc, mark, r["first"], r["gram"], raw[r["first"]:r["first"] + r["n"] + length - 1]) for r in found]
-                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in list(zip(*rows))[:4]), pa.array([r[4] for r in rows], pa.binary())],
-                                                 names=["id", "mark", "first", "gram", "bytes"])
+                rows = [(doc, mark, r["first"], r["gram"], r["split"], raw[r["first"]:r["first"] + r["n"] + length - 1]) for r in found]
+                kinds = [pa.int64()] * 4 + [pa.bool_(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["id", "mark", "first", "gram", "split", "bytes"])
 
     return docs.join(listed, ["id", "mark"]).select("id", "mark", "text", "runs") \
-        .mapInArrow(each, "id long, mark long, first long, gram long, bytes binary")
+        .mapInArrow(each, "id long, mark long, first long, gram long, split boolean, bytes binary")
 
 
 def _compare(contents: DataFrame, length: int) -> DataFrame:
     """Spans of the strings that occur twice among runs with equal grams.
 
     Runs come in order of their grams and are compared in lots of whole grams. Of a
-    gram with more runs than a lot takes, each lot also reports every string once,
-    with its hash, for a comparison between the lots.
+    gram that is split, or has more runs than a lot takes, each lot also reports every
+    string once, with its hash, for a comparison between the lots.
     """
 
     def lot(rows: list[pa.RecordBatch], whole: bool) -> pa.RecordBatch:
@@ -146,9 +147,9 @@ def _compare(contents: DataFrame, length: int) -> DataFrame:
         place = owner * (1 << 40) + offset  # spans never join two runs
         first, count = _to_spans(place[times[which] > 1])
         keys = [None] * len(first)
-        if not whole:
-            first, count = np.append(first, place[one]), np.append(count, np.ones(len(one), np.int64))
-            keys += hashes[one].view(np.int64).tolist()
+        one = one[t["split"].to_numpy()[owner[one]]] if whole else one
+        first, count = np.append(first, place[one]), np.append(count, np.ones(len(one), np.int64))
+        keys += hashes[one].view(np.int64).tolist()
         of = first >> 40
         columns = [t[c].to_numpy()[of] for c in ("id", "mark", "first")]
         return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(columns[0]), pa.array(columns[1]),
@@ -194,8 +195,10 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     met = _find_runs(texts.select("id", "mark", "text"), length) \
         .withColumn("differ", F.min("content").over(gram) != F.max("content").over(gram)) \
         .withColumn("times", F.count("*").over(same)).withColumn("place", F.row_number().over(same.orderBy("id", "mark", "first")))
+    met = met.withColumn("unclear", F.expr("differ AND place = 1")).withColumn("parts", F.ceil(F.count_if("unclear").over(gram) / TOGETHER))
     met = scratch.keep(met.where("times > 1 OR known OR differ").selectExpr(
-        "id", "mark", "first", "n", "gram", "times > 1 OR known AS repeated", "differ AND place = 1 AS unclear"), "runs")
+        "id", "mark", "first", "n", "if(parts > 1, xxhash64(gram, pmod(content, parts)), gram) AS gram", "parts > 1 AS split",
+        "times > 1 OR known AS repeated", "unclear"), "runs")
 
     contents = _cut_contents(texts.select("id", "mark", "text"), met.where("unclear"), length)
     compared = scratch.keep(_compare(contents, length), "compared")
