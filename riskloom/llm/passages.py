@@ -96,35 +96,58 @@ def pair_copies(rows: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray,
     return rows, first, paired
 
 
+def run_starts(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (in y, in x) of equal numbers that no equal pair precedes, ordered by diagonal; numbers count from 0."""
+    base = int(max(x.max(initial=0), y.max(initial=0))) + 3
+    keys = x * base + np.append(base - 1, x[:-1])  # by number, then by the one before it; nothing precedes both firsts
+    order = keys.argsort(kind="stable")
+    keys, own = keys[order], y * base + np.append(base - 2, y[:-1])
+    bounds = [np.searchsorted(keys, k) for k in (y * base, own, own + 1, (y + 1) * base)]
+    found = []
+    for low, high in (bounds[:2], bounds[2:]):
+        n = high - low
+        found.append((np.repeat(np.arange(len(y)), n), order[np.arange(n.sum()) + np.repeat(low - n.cumsum() + n, n)]))
+    i, j = (np.concatenate(c) for c in zip(*found))
+    by = np.lexsort((i, j - i))
+    return i[by], j[by]
+
+
 def common_passages(x: np.ndarray, y: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Passages of ``y`` that ``x`` has too: first shingle and count in y, the same in x, and their Jaccard similarity.
 
-    Runs of equal shingles are joined over small gaps as long as the joined passages stay similar.
+    Every longest run of equal shingles counts, wherever else its shingles occur. Runs
+    are joined over small gaps as long as the joined passages stay similar. Of the
+    copies of a passage in ``x``, the first one is returned.
     """
-    order = x.argsort(kind="stable")
-    at = np.searchsorted(x[order], y)
-    found = np.where(at < len(x), order[np.minimum(at, len(x) - 1)], 0)
-    places = np.flatnonzero(x[found] == y)
-    runs: list[list[int]] = []
-    for i, j in zip(places.tolist(), found[places].tolist()):
-        if runs and i == runs[-1][1] and runs[-1][3] < len(x) and x[runs[-1][3]] == y[i]:
-            runs[-1][1] += 1
-            runs[-1][3] += 1
-        else:
-            runs.append([i, i + 1, j, j + 1])
-
-    def alike(a: list[int], b: list[int]) -> float:
-        p, q = set(y[a[0]:b[1]].tolist()), set(x[a[2]:b[3]].tolist())
-        return len(p & q) / len(p | q)
-
-    joined: list[list[int]] = []
-    for run in runs:
-        last = joined[-1] if joined else None
-        if last and run[0] - last[1] <= GAP and 0 <= run[2] - last[3] <= GAP and alike(last, run) >= similarity:
-            last[1], last[3] = run[1], run[3]
-        else:
-            joined.append(list(run))
-    return [(a, b - a, c, d - c, alike([a, b, c, d], [a, b, c, d])) for a, b, c, d in joined if min(b - a, d - c) >= least]
+    _, numbers = np.unique(np.concatenate([x, y]), return_inverse=True)
+    p, q = numbers[:len(x)], numbers[len(x):]
+    starts, places = run_starts(p, q)
+    ends, _ = run_starts(p[::-1], q[::-1])  # the same diagonals, backwards
+    ends = len(y) - ends[::-1]
+    order = np.lexsort((places, starts))
+
+    def alike(a: int, b: int, c: int, d: int) -> float:
+        mine, other = set(q[a:b].tolist()), set(p[c:d].tolist())
+        return len(mine & other) / len(mine | other)
+
+    ending: dict[int, list[tuple[int, int, int, int]]] = {}  # joined runs by where they end in y
+    for a, b, c in zip(starts[order].tolist(), ends[order].tolist(), places[order].tolist()):
+        now, last = (a, b, c, c + b - a), None
+        while now != last:
+            last = now
+            for r in (r for k in range(-1, 2) for r in ending.get(now[0] // GAP + k, ())):
+                if r[0] < now[0] and r[1] < now[1] and r[2] < now[2] and r[3] < now[3] and abs(now[0] - r[1]) <= GAP and abs(now[2] - r[3]) <= GAP \
+                        and alike(r[0], now[1], r[2], now[3]) >= similarity:
+                    ending[r[1] // GAP].remove(r)
+                    now = (r[0], now[1], r[2], now[3])
+                    break
+        ending.setdefault(now[1] // GAP, []).append(now)
+    out, reached = [], 0
+    for a, b, c, d in sorted((r for rs in ending.values() for r in rs), key=lambda r: (r[0], -r[1], r[2])):
+        if min(b - a, d - c) >= least and b > reached:
+            out.append((a, b - a, c, d - c, alike(a, b, c, d)))
+            reached = b
+    return out
 
 
 def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8) -> DataFrame:

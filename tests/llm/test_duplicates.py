@@ -114,6 +114,13 @@ def test_a_passage_with_very_many_copies_is_reported_for_each(spark):
     assert all(r["match_doc_id"] < r["doc_id"] and (r["first_word"], r["n_words"]) == (30, 80) for r in got)
 
 
+def test_a_passage_is_found_whose_opening_words_also_occur_before_it():
+    passage = [b"p%d" % i for i in range(50)]
+    earlier = passages.shingles([*passage[:7], *(b"m%d" % i for i in range(48)), *passage, b"end"])
+    later = passages.shingles([b"start", *passage, b"other"])
+    assert passages.common_passages(earlier, later, 46, 0.8) == [(1, 46, 55, 46, 1.0)]
+
+
 def test_edited_benchmark_passages_are_found(spark, docs):
     passage = "Seven grey herons stood along the canal while the mill wheel turned slowly in the rain."
     edited = passage.replace("grey", "gray").replace("mill wheel", "millwheel").upper().replace(" ", "\n ")
