@@ -77,6 +77,21 @@ def compact_windows(row: np.ndarray, least: int, seed: np.uint64) -> list[tuple[
     return windows
 
 
+def stretch_hashes(row: np.ndarray, least: int) -> np.ndarray:
+    """Hashes of every stretch of ``least`` shingles; equal stretches have equal ones, wherever they stand."""
+    powers = np.cumprod(np.full(len(row), ODD))
+    back = np.cumprod(np.full(len(row), pow(int(ODD), -1, 1 << 64), np.uint64))
+    sums = np.append(np.uint64(0), (row * powers).cumsum())
+    return mixed((sums[least:] - sums[:-least]) * back[:max(0, len(row) - least + 1)])
+
+
+def shared_starts(places: np.ndarray, before: np.ndarray, after: np.ndarray, least: int, n: int) -> np.ndarray:
+    """Where stretches of ``least`` shingles start that lie in one of the given windows for every hash function; ``n`` can be starts."""
+    first, last = places - np.minimum(before, least - 1), places + np.minimum(after - least + 1, 0)
+    steps = np.bincount(np.clip(first, 0, n), minlength=n + 1) - np.bincount(np.clip(last + 1, 0, n), minlength=n + 1)
+    return np.flatnonzero(steps.cumsum()[:n] >= FUNCTIONS)
+
+
 def pair_copies(rows: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pair the windows (signature, doc_id, place, before, after) of one lot whose signature more than ``MANY`` of them share.
 
@@ -153,11 +168,13 @@ def common_passages(x: np.ndarray, y: np.ndarray, least: int, similarity: float)
 def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Find passages of at least ``words`` words that an earlier document has too, exactly or nearly.
 
-    Of all documents whose windows meet, each is compared with the one of the
-    smallest doc_id, so that the pairs grow with the documents and not with the
-    square of a passage's copies; a passage that is common to thousands of documents is
-    reported once for each of them, and its copies that are read together may be
-    compared with the first among these instead. Returns one row per passage: doc_id,
+    Every document is compared with the first one, by doc_id, that has the same stretch
+    of ``words`` words, for all its stretches, so no exact copy is missed. For near
+    copies, of all documents whose windows meet, each is compared with the first, or
+    with the first among those read together; near copies of a later one only are not
+    searched for. So the pairs grow with the documents and not with the square of a
+    passage's copies, and a passage that is common to thousands of documents is
+    reported once for each of them. Returns one row per passage: doc_id,
     first_word, n_words, match_doc_id, match_first_word, match_n_words and
     similarity (Jaccard, of five-word shingles). Documents without a doc_id, with
     short texts or without text give no rows. Repeated rows count once.
@@ -178,6 +195,18 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
                 found = pa.StructArray.from_arrays([pa.array(first[:, 1]), pa.array(first[:, 2])], names=["doc_id", "place"], mask=pa.array(~paired))
                 yield pa.RecordBatch.from_arrays([*map(pa.array, made.T), found], names=["signature", "doc_id", "place", "before", "after", "found"])
 
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stretches of each document that others may have too, each where it stands first."""
+        for batch in batches:
+            listed = batch.column(2)
+            ends = listed.value_lengths().to_numpy().cumsum()
+            fields = [np.split(c.to_numpy(), ends[:-1]) for c in listed.flatten().flatten()]
+            for doc, text, *windows in zip(batch.column(0).to_pylist(), batch.column(1), *fields):
+                hashes = stretch_hashes(shingles(split_words(text.as_py())), least)
+                starts = shared_starts(*windows, least, len(hashes))
+                made, first = np.unique(hashes[starts].view(np.int64), return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(made), pa.array(np.full(len(made), doc)), pa.array(starts[first])], names=["stretch", "doc_id", "place"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The piece of each later document that may be in the earlier one."""
         for batch in batches:
@@ -202,12 +231,20 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
 
     names = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "match_n_words", "similarity"]
     windows = texts.mapInArrow(read, "signature long, doc_id long, place long, before long, after long, found struct<doc_id:long,place:long>")
-    first = F.first(F.struct("doc_id", "place", "before", "after")).over(Window.partitionBy("signature").orderBy("doc_id", "place"))
-    pairs = Scratch(docs.sparkSession, "passages").keep(
-        windows.withColumn("first", first).withColumn("met", F.when(
+    scratch, alike = Scratch(docs.sparkSession, "passages"), Window.partitionBy("signature").orderBy("doc_id", "place")
+    met = scratch.keep(
+        windows.withColumn("first", F.first(F.struct("doc_id", "place", "before", "after")).over(alike)).withColumn("more", F.lead("doc_id").over(alike).isNotNull())
+        .withColumn("met", F.when(
             F.expr(f"first.doc_id <> doc_id AND least(before, first.before) + least(after, first.after) + 1 >= {overlap}"),
             F.struct("first.doc_id", "first.place")))
-        .withColumn("found", F.coalesce("found", "met")).where("found IS NOT NULL")
+        .where("found IS NOT NULL OR more OR first.doc_id <> doc_id OR first.place <> place")
+        .select("doc_id", "place", "before", "after", F.coalesce("found", "met").alias("found")), "windows")
+    shared = met.groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after")).alias("windows"))  # fewer than its words
+    exact = scratch.keep(texts.join(shared, "doc_id").select("doc_id", "text", "windows").mapInArrow(stretches, "stretch long, doc_id long, place long"), "stretches")
+    firsts = exact.groupBy("stretch").agg(F.min(F.struct("doc_id", "place")).alias("found"), F.max("doc_id").alias("last")).where("found.doc_id <> last")
+    copies = exact.join(firsts, "stretch").where("found.doc_id <> doc_id").select("doc_id", "place", "found")
+    pairs = scratch.keep(
+        met.where("found IS NOT NULL").select("doc_id", "place", "found").unionByName(copies)
         .groupBy(F.col("doc_id").alias("b"), F.col("found.doc_id").alias("a")).agg(
             F.min("place").alias("low"), F.max("place").alias("high"), F.min("found.place").alias("a_low"), F.max("found.place").alias("a_high")), "pairs")
     listed = pairs.groupBy(F.col("b").alias("doc_id")).agg(F.collect_list(F.struct("a", "low", "high", "a_low", "a_high")).alias("found"))  # fewer than its windows

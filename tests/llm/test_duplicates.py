@@ -114,6 +114,17 @@ def test_a_passage_with_very_many_copies_is_reported_for_each(spark):
     assert all(r["match_doc_id"] < r["doc_id"] and (r["first_word"], r["n_words"]) == (30, 80) for r in got)
 
 
+def test_an_exact_copy_is_found_behind_an_earlier_text_that_is_only_similar(spark):
+    made = []
+    for i in range(60):
+        passage = [f"p{i}x{j}" for j in range(60)]
+        similar = [*passage[:20], "other", *passage[21:40], "words", *passage[41:]]
+        for k, p in enumerate((similar, passage, passage)):
+            made.append((100 * k + i, " ".join([f"a{i}x{k}x{j}" for j in range(40)] + p + [f"z{i}x{k}x{j}" for j in range(40)])))
+    got = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string").repartition(4)).collect()
+    assert {tuple(r)[:6] for r in got} == {(200 + i, 40, 60, 100 + i, 40, 60) for i in range(60)}
+
+
 def test_a_passage_is_found_whose_opening_words_also_occur_before_it():
     passage = [b"p%d" % i for i in range(50)]
     earlier = passages.shingles([*passage[:7], *(b"m%d" % i for i in range(48)), *passage, b"end"])
