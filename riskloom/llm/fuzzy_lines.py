@@ -86,26 +86,51 @@ def _read_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(each, "id long, place int, line long, keys array<long>")
 
 
-def _candidates(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) of different lines with a common band, a < b.
+def _candidates(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of different lines with a common band, a < b, and the lines of large buckets.
 
-    All pairs of a small bucket are candidates. In a larger one each line meets the
-    first and the next one in an order of the bucket's own, so that a line in
-    several large buckets meets several others of its group, and pairs grow with
-    the lines only.
+    All pairs of a small bucket are candidates. In a larger one each line first meets
+    the first and the next one in an order of the bucket's own, which links most of a
+    group; ``_rare_pairs`` finds what is still apart.
     """
     bucket = Window.partitionBy("key")
-    filed = lines.where("keys IS NOT NULL").select("line", F.explode("keys").alias("key")).withColumn("turn", F.xxhash64("line", "key"))
+    filed = lines.where("keys IS NOT NULL").select("line", F.explode("keys").alias("key")).distinct().withColumn("turn", F.xxhash64("line", "key"))
     order = bucket.orderBy("turn", "line")
     met = filed.withColumn("first", F.first("line").over(order)).withColumn("next", F.lead("line").over(order)) \
-        .withColumn("n", F.count("*").over(bucket)).withColumn("differ", F.min("line").over(bucket) != F.max("line").over(bucket))
-    met = scratch.keep(met.where("differ").select("key", "line", "first", "next", "n"), "buckets")
-    small = met.where(F.col("n") <= SMALL_BUCKET).select("key", "line").distinct()
+        .withColumn("n", F.count("*").over(bucket))
+    met = scratch.keep(met.where("n > 1").select("key", "line", "first", "next", "n"), "buckets")
+    small = met.where(F.col("n") <= SMALL_BUCKET).select("key", "line")
     pairs = small.alias("x").join(small.alias("y"), "key").select(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
     large = met.where(F.col("n") > SMALL_BUCKET)
     for other in ("first", "next"):
         pairs = pairs.unionByName(large.select(F.least("line", other).alias("a"), F.greatest("line", other).alias("b")))
-    return pairs.where("a < b").distinct()
+    return pairs.where("a < b").distinct(), large.select("line").distinct()
+
+
+def _rare_pairs(texts: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of lines (line, group, bytes) of different groups, among them all with a similarity of ``least`` or more.
+
+    With the grams of each line ordered from the rarest on, similar lines have one in
+    common before the last ``least`` of them, and enough of them from the first common one on.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            own = [np.unique(grams(x)).view(np.int64) for x in batch.column(2).to_pylist()]
+            sizes = np.array(list(map(len, own)), np.int64)
+            columns = [np.repeat(c, sizes) for c in (batch.column(0).to_numpy(), batch.column(1).to_numpy(), sizes)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate(own))], names=["line", "group", "size", "gram"])
+
+    listed = scratch.keep(texts.select("line", "group", "bytes").mapInArrow(each, "line long, group long, size long, gram long"), "grams")
+    times = listed.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
+    ordered = listed.join(times, "gram").groupBy("line", "group", "size").agg(F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("common"))
+    # Grams of one line only are the rarest: they come before the common ones.
+    early = ordered.withColumn("n", F.expr(f"int(size(common) - ceil({least} * size - 1e-6) + 1)")).where("n > 0") \
+        .select("line", "group", "size", F.size("common").alias("all"), F.posexplode(F.slice("common", F.lit(1), F.col("n"))).alias("place", "at")) \
+        .select("line", "group", "size", F.col("at.gram").alias("gram"), (F.col("all") - F.col("place")).alias("left"))
+    return early.alias("x").join(early.alias("y"), "gram").where(
+        f"x.line < y.line AND x.group <> y.group AND least(x.left, y.left) >= {least / (1 + least)} * (x.size + y.size) - 1e-6") \
+        .select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct()
 
 
 def _line_texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -155,7 +180,8 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = named.withColumn("id", F.coalesce("doc_id", F.xxhash64("text")))
     lines = scratch.keep(_read_lines(texts.select("id", "text")), "lines")
-    pairs = scratch.keep(_candidates(lines, scratch), "candidates")
+    pairs, crowded = _candidates(lines, scratch)
+    pairs = scratch.keep(pairs, "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     bytes_of = scratch.keep(_line_texts(texts.select("id", "text"), lines, ends), "texts")
 
@@ -166,6 +192,10 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     apart = pairs.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left") \
         .where("coalesce(ga, a) <> coalesce(gb, b)").select("a", "b").exceptAll(tried)
     groups = connected_components(linked.unionByName(_similar(apart, bytes_of, least)), scratch)
+    grouped = bytes_of.join(crowded, "line", "left_semi").join(groups, F.col("line") == F.col("node"), "left") \
+        .select("line", F.coalesce("component", "line").alias("group"), "bytes")
+    rest = _similar(_rare_pairs(grouped, least, scratch), bytes_of, least)
+    groups = connected_components(groups.toDF("a", "b").unionByName(rest), scratch)
 
     placed = lines.select("id", "place", "line").join(groups, F.col("line") == F.col("node"), "left") \
         .select("id", "place", F.coalesce("component", "line").alias("group"))

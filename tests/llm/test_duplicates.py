@@ -1,6 +1,7 @@
 """The duplicate finders against brute-force versions over small made-up texts."""
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from riskloom.llm import decontamination, fuzzy_lines, passages, repeated_bytes,
 from riskloom.llm.components import connected_components
 from riskloom.llm.grams import grams
 from riskloom.llm.scratch import Scratch
-from tests.llm.data import ODD, SCHEMA, rows, texts
+from tests.llm.data import ODD, SCHEMA, rows, texts, words
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,16 @@ def test_similar_lines_match_brute_force(docs):
     assert want and got == want
 
 
+def test_near_copies_are_found_among_many_lines_of_one_template(spark):
+    rng = random.Random(5)
+    template, made = words(rng, 30)[:80], []
+    for i in range(400):
+        own = "".join(rng.choice("abdeilmnorstu") for _ in range(18))
+        made += [(i, f"{template} {own}"), (1000 + i, f"{template} {own[:-3]}#{own[-2:]}")]
+    got = fuzzy_lines.similar_lines(spark.createDataFrame(made, "doc_id long, text string").repartition(3)).where("n_dropped = 1").collect()
+    assert {r["doc_id"] for r in got} == set(range(1000, 1400))
+
+
 def test_shared_passages_are_found_and_others_are_not(docs):
     got = passages.repeated_passages(docs).collect()
     pairs = {(r["doc_id"], r["match_doc_id"]) for r in got}
