@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import decontamination, fuzzy_lines, mixing, passages, quality_model, quality_rules, repeated_bytes, sharding, simhash, token_files
+from riskloom.llm import (
+    collocations,
+    decontamination,
+    fuzzy_lines,
+    lexical_search,
+    mixing,
+    passages,
+    quality_model,
+    quality_rules,
+    repeated_bytes,
+    secrets,
+    sharding,
+    simhash,
+    token_files,
+)
 from riskloom.llm.scratch import Scratch
 from riskloom.sources.tables import read_raw
 
@@ -61,3 +75,18 @@ def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """The passages of 50 words or more that documents share with an earlier document, exactly or nearly."""
     return passages.repeated_passages(read_raw(spark, base, "documents"), words=50, similarity=0.8)
+
+
+def secret_report(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets in every document: counts by kind, and the places of all spans."""
+    return secrets.secret_report(read_raw(spark, base, "documents"))
+
+
+def collocations_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(read_raw(spark, base, "documents"), least=100, longest=5, top=2000)
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(read_raw(spark, base, "documents"), read_raw(spark, base, "benchmark"), k=50)

@@ -5,13 +5,16 @@ import os
 import pytest
 
 from riskloom.llm import (
+    collocations,
     decontamination,
     fuzzy_lines,
+    lexical_search,
     mixing,
     passages,
     quality_model,
     quality_rules,
     repeated_bytes,
+    secrets,
     sharding,
     simhash,
     token_files,
@@ -35,6 +38,7 @@ ONE_ROW_EACH = {
     "repeated bytes": lambda d, lab, b: repeated_bytes.remove_repeated(d),
     "similar lines": lambda d, lab, b: fuzzy_lines.similar_lines(d),
     "mixture": lambda d, lab, b: mixing.mixture_plan(d),
+    "secrets": lambda d, lab, b: secrets.secret_report(d),
 }
 SAME_COLUMNS = {
     "keep good": lambda d, lab, b: quality_model.keep_good(d, lab),
@@ -45,6 +49,9 @@ SAME_COLUMNS = {
 FINDINGS = {
     "passages": lambda d, lab, b: passages.repeated_passages(d),
     "leaks": lambda d, lab, b: decontamination.find_leaks(d, b),
+    "secret spans": lambda d, lab, b: secrets.find_secrets(d),
+    "phrases": lambda d, lab, b: collocations.mine_phrases(d),
+    "search": lambda d, lab, b: lexical_search.search(d, b.where("item_id > 1")),
 }
 
 
