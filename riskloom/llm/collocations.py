@@ -25,9 +25,10 @@ from riskloom.llm.grams import ODD, mixed
 from riskloom.llm.scratch import Scratch
 
 CHUNK = 1 << 20  # bytes of text that are worked on at once
-TOGETHER = 2_000_000  # distinct entries that a task sums before it passes them on
+TOGETHER = 1_000_000  # distinct entries that a task sums before it passes them on
 FILTER_BITS = 24
 BLOCK = 300_000  # phrases in one trie
+VECTOR = 4096  # counts that travel in one row
 
 _END = re.compile(rb"[.,;:!?\x0a-\x0d]")
 _BYTES = np.arange(256)
@@ -98,7 +99,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     row[2] += n
                 else:
                     seen[key] = [lang, raw[a:b].lower(), n]
-            if len(seen) > TOGETHER // 4:
+            if len(seen) > TOGETHER // 2:
                 yield rows()
                 seen.clear()
     if seen:
@@ -170,11 +171,11 @@ def _filter(phrases: DataFrame) -> bytes:
 
 
 def _trie_counter(shared: Broadcast, longest: int) -> Callable:
-    """Counts the phrases of a broadcast trie: (key, n)."""
+    """Counts the phrases of a broadcast trie, whose values number them from 1: (part, counts), a vector for each part of the numbers."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, trie = Reader(), tries.Trie(*shared.value)
-        counts = np.zeros(len(trie.value), np.int64)
+        counts = np.zeros(-(-int(trie.value.max() + 1) // VECTOR) * VECTOR, np.int64)
         for batch in batches:
             for lang, raw in _chunks(batch):
                 words, piece, *_ = reader.words(raw, lang)
@@ -187,31 +188,43 @@ def _trie_counter(shared: Broadcast, longest: int) -> Callable:
                     same = piece[at] == piece[at + i]
                     at, states = at[same], states[same]
                     states = trie.step(states, codes[at + i])
-                    counts += np.bincount(states[states >= 0], minlength=len(counts))
-        seen = np.flatnonzero((counts > 0) & (trie.value != 0))
-        yield pa.RecordBatch.from_arrays([pa.array(trie.value[seen]), pa.array(counts[seen])], names=["key", "n"])
+                    counts += np.bincount(trie.value[states[states >= 0]], minlength=len(counts))
+        parts = counts.reshape(-1, VECTOR)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
 
     return each
 
 
+def _sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the vectors of each part: (number, a)."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+    for part, counts in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(VECTOR) + part * VECTOR), pa.array(counts)], names=["number", "a"])
+
+
 def _count_by_trie(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """(key, a): how often each candidate phrase occurs."""
+    """(lang, phrase, a): how often each candidate phrase occurs."""
     spark = texts.sparkSession
     blocks = 1 + candidates.count() // BLOCK
     found = []
     for b in range(blocks):  # the phrases of one first word share a block
-        block = candidates.where(F.pmod(F.element_at("words", 1), F.lit(blocks)) == b).select(
-            "key", *[F.coalesce(F.get("words", F.lit(i)), F.lit(0)) for i in range(longest)]).toArrow()
+        rows = candidates.where(F.pmod(F.element_at("words", 1), F.lit(blocks)) == b)
+        block = rows.select("key", *[F.coalesce(F.get("words", F.lit(i)), F.lit(0)) for i in range(longest)]).toArrow()
         if block.num_rows:
-            rows = np.column_stack([c.to_numpy() for c in block.columns[1:]]).view(np.uint64)
-            shared = spark.sparkContext.broadcast(tuple(tries.build(rows, block.column(0).to_numpy())))
-            found.append(texts.mapInArrow(_trie_counter(shared, longest), "key long, n long"))
-    if not found:
-        return spark.createDataFrame([], "key long, a long")
-    counts = found[0]
+            keys = block.column(0).to_numpy()
+            words = np.column_stack([c.to_numpy() for c in block.columns[1:]]).view(np.uint64)
+            shared = spark.sparkContext.broadcast(tuple(tries.build(words, np.arange(1, len(keys) + 1))))
+            counts = texts.mapInArrow(_trie_counter(shared, longest), "part int, counts binary").repartition("part").mapInArrow(
+                _sum_vectors, "number long, a long").where("a > 0")
+            names = spark.createDataFrame(pa.table({"number": np.arange(1, len(keys) + 1), "key": keys}))
+            found.append(rows.join(counts.join(names, "number"), "key").select("lang", "phrase", "a"))
+    out = found[0]
     for more in found[1:]:
-        counts = counts.unionByName(more)
-    return counts.groupBy("key").agg(F.sum("n").alias("a"))
+        out = out.unionByName(more)
+    return out
 
 
 def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -242,7 +255,7 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[
     for more in levels[1:]:
         candidates = candidates.unionByName(more)
     counts = _count_by_trie(texts, candidates, longest).where(F.col("a") >= least)
-    return words.select("lang", "phrase", "a"), scratch.keep(candidates.join(counts, "key").select("lang", "phrase", "a"), "counted")
+    return words.select("lang", "phrase", "a"), scratch.keep(counts, "counted")
 
 
 def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
