@@ -61,6 +61,37 @@ def rollup_history(df: DataFrame, measures: list[Measure],
     return out
 
 
+def partial_rollup(df: DataFrame, measures: list[Measure], key: str = KEY) -> DataFrame:
+    """One row per ``key`` from which, with those of other rows, the measures of all rows follow.
+
+    Every measure keeps its column, but a mean is kept as its sum and its number of values.
+    """
+    columns = []
+    for m in measures:
+        if m.kind == "mean":
+            value = nan_to_null(F.col(m.source))
+            columns += [F.sum(value).cast("double").alias(f"{m.name}_SUM"), F.count(value).alias(f"{m.name}_N")]
+        else:
+            columns.append(m.column())
+    return df.groupBy(key).agg(*columns)
+
+
+def merge_partials(partials: DataFrame, measures: list[Measure], key: str = KEY) -> DataFrame:
+    """One partial row per ``key`` from several."""
+    columns = []
+    for m in measures:
+        names = [f"{m.name}_SUM", f"{m.name}_N"] if m.kind == "mean" else [m.name]
+        columns += [(F.max(n) if m.kind == "max" else F.sum(n)).cast(partials.schema[n].dataType).alias(n) for n in names]
+    return partials.groupBy(key).agg(*columns)
+
+
+def finish_rollup(partials: DataFrame, measures: list[Measure],
+                  derived: dict[str, Callable[[], Column]] | None = None, key: str = KEY) -> DataFrame:
+    """The table that ``rollup_history`` makes of all rows behind the partial ones."""
+    out = partials.select(key, *[F.try_divide(f"{m.name}_SUM", f"{m.name}_N").alias(m.name) if m.kind == "mean" else m.name for m in measures])
+    return out.select("*", *[v().alias(k) for k, v in (derived or {}).items()])
+
+
 def _is(col: str, value: str) -> Callable[[], Column]:
     return lambda: F.col(col).eqNullSafe(F.lit(value))
 

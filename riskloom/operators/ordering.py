@@ -2,16 +2,14 @@
 
 A running total over a sorted column is the one place where a naive window
 (``Window.orderBy`` without ``partitionBy``) would move a whole table into a
-single task. ``running_totals`` instead cuts the ordering column of each group
-at approximate quantiles, so that every bucket gets a like number of rows
-however the values are spread, sums within a bucket with a window partitioned by
-(group, bucket), and adds the totals of the earlier buckets, which form a
-small table of at most ``buckets`` rows per group.
-
-Exact quantiles are computed from the same cumulative counts: after
-aggregating to one row per distinct value, the order statistics at the
-interpolation positions are picked out row by row, so no group's values are
-ever gathered into one buffer.
+single task. ``running_totals`` deals the rows to ranges of the ordering column, as many
+as the number of rows asks for, sums within each range, and adds the totals of the
+ranges before it. The range of every row is written down before it is used, so
+both sums see the same borders.
+
+Exact quantiles take two passes. A sketch brackets each wanted quantile between
+two values of nearby rank; then only the values inside a bracket are told apart,
+and all values between two brackets are one count.
 """
 
 from __future__ import annotations
@@ -21,7 +19,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from riskloom.storage import stored
+
+ROWS_PER_RANGE = 1_000_000
+SKETCH = 10_000  # a sketch is wrong by one rank in so many at most; smaller groups are ranked whole
 
 
 def running_totals(
@@ -31,7 +32,7 @@ def running_totals(
     values: list[str],
     descending: bool = True,
     prefix: str = "cum_",
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``cum_<v>`` = sum of ``v`` over rows of the same key group ordered up to this row.
 
@@ -39,45 +40,62 @@ def running_totals(
     ``descending`` the total runs from the largest value down, so it counts the
     rows whose value is at least this row's.
     """
-    o = F.col(order)
-    cuts = F.percentile_approx(o, [k / buckets for k in range(1, buckets)], 16 * buckets)
-    bounds = df.groupBy(*keys).agg(F.array_distinct(cuts).alias("_cuts"))
-    below = F.size(F.filter("_cuts", lambda e: e < o))
-    with_bucket = df.join(bounds, on=keys, how="inner").withColumn("_bucket", -below if descending else below).drop("_cuts")
-
-    sort = o.desc() if descending else o.asc()
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(sort).rowsBetween(Window.unboundedPreceding, 0)
-    local = with_bucket.select("*", *[F.sum(v).over(inner).alias(f"_in_{v}") for v in values])
-
-    totals = with_bucket.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_bucket", *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values]
-    )
-    out = local.join(offsets, on=[*keys, "_bucket"], how="inner")
-    return out.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_in_{v}") + F.col(f"_off_{v}")).alias(f"{prefix}{v}") for v in values],
-    )
-
-
-def exact_quantiles(
-    df: DataFrame, keys: list[str], value: str, qs: list[float], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+    rows = stored(df, "running_totals")
+    ranges = 1 + rows.count() // rows_per_range
+    if ranges > 1:
+        rows = stored(rows.repartitionByRange(ranges, *keys, order).withColumn("_range", F.spark_partition_id()), "running_totals")
+    else:
+        rows = rows.withColumn("_range", F.lit(0))
+
+    def up_to(last: int, by: list[str], column: str) -> Window:
+        return Window.partitionBy(*by).orderBy(F.desc(column) if descending else F.asc(column)).rowsBetween(Window.unboundedPreceding, last)
+
+    out = rows.select("*", *[F.sum(v).over(up_to(0, [*keys, "_range"], order)).alias(f"{prefix}{v}") for v in values])
+    if ranges > 1:
+        totals = rows.groupBy(*keys, "_range").agg(*[F.sum(v).alias(v) for v in values])
+        before = totals.select(
+            *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], F.col("_range").alias("_of"),
+            *[F.coalesce(F.sum(v).over(up_to(-1, keys, "_range")), F.lit(0)).alias(f"_before_{v}") for v in values])
+        same = F.col("_range") == F.col("_of")
+        for i, k in enumerate(keys):
+            same &= F.col(k).eqNullSafe(F.col(f"_key_{i}"))
+        out = out.join(before, same).withColumns({f"{prefix}{v}": F.col(f"{prefix}{v}") + F.col(f"_before_{v}") for v in values})
+    return out.select(*df.columns, *[f"{prefix}{v}" for v in values])
+
+
+def values_near_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float]) -> DataFrame:
+    """``(keys..., value, _n, _least)``: the distinct values around each quantile with their counts.
+
+    All values between two such stretches are one row with their largest value, their
+    smallest one as ``_least``, and their count, so ranks stay what they are.
+    """
+    v = F.col(value)
+    present = df.where(v.isNotNull()).select(*keys, value)
+    near = 3 / SKETCH  # more than the sketch can be wrong by, and a whole rank from SKETCH values on
+    edges = [min(max(q + side * near, 0.0), 1.0) for side in (-1, 1) for q in qs]
+    found = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"), F.percentile_approx(v, edges, SKETCH).alias("_edges"))
+    brackets = stored(found.select(*keys, "_size", F.slice("_edges", 1, len(qs)).alias("_low"), F.slice("_edges", len(qs) + 1, len(qs)).alias("_high")),
+                      "quantile_brackets")
+    inside = (F.col("_size") < SKETCH) | F.exists(F.arrays_zip("_low", "_high"), lambda b: (b["_low"] <= v) & (v <= b["_high"]))
+    placed = present.join(brackets, on=keys, how="inner").withColumn("_inside", inside)
+    return placed.groupBy(
+        *keys, F.when(F.col("_inside"), v).alias("_value"), F.when(~F.col("_inside"), F.size(F.filter("_high", lambda e: e < v))).alias("_between"),
+    ).agg(F.max(v).alias(value), F.count(F.lit(1)).alias("_n"), F.min(v).alias("_least")).drop("_value", "_between")
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float]) -> DataFrame:
     """Linear-interpolation quantiles per key group: ``(keys..., q, quantile)``.
 
     The quantile at ``q`` is ``x[j] + (p - j) * (x[j+1] - x[j])`` with
     ``p = (n - 1) * q`` over the ascending non-null values, the definition of
     SQL ``percentile`` and pandas ``quantile``. Groups with no value are absent.
     """
-    v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_totals(counts, keys, value, ["_n"], descending=False, prefix="_cum", buckets=buckets)
-    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    cum = running_totals(values_near_quantiles(df, keys, value, qs), keys, value, ["_n"], descending=False, prefix="_cum")
     # The position (n - 1) * q is taken from whole numbers: 0.7 as a double would land just below it.
     exact = [Fraction(q).limit_denominator(10**6) for q in qs]
     qarr = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.lit(e.numerator).alias("up"), F.lit(e.denominator).alias("down"))
                      for q, e in zip(qs, exact)])
+    totals = cum.groupBy(*keys).agg(F.max("_cum_n").alias("_total"))
     probes = (
         cum.join(totals, on=keys, how="inner")
         .withColumn("_at", F.explode(qarr))
@@ -89,6 +107,7 @@ def exact_quantiles(
     )
     hit0 = (F.col("_j0") >= F.col("_start")) & (F.col("_j0") < F.col("_cum_n"))
     hit1 = (F.col("_j1") >= F.col("_start")) & (F.col("_j1") < F.col("_cum_n"))
+    v = F.when(F.col("_least") == F.col(value), F.col(value)).otherwise(F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
     picked = probes.where(hit0 | hit1).select(
         *keys,
         "_q",

@@ -1,8 +1,7 @@
 """Scoring requests: payload validation, reason codes and the request scorer.
 
-A request's payload is a JSON object carrying nine numbers. Validation is two
-built-in JSON parses per payload (its keys, and the nine fields as text), so
-it runs inside whole-stage code generation; retries are exact copies of a
+A request's payload is a JSON object carrying nine numbers. Validation is one
+built-in JSON parse per payload, so it runs without Python; retries are exact copies of a
 request and are removed by request id before anything is counted.
 """
 
@@ -33,15 +32,17 @@ REASON_RULES = [
 NO_REASON = "No major risk signals"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether a text is one JSON object and nothing else.
+def with_json_fields(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add the keys of a text that is one JSON object and nothing else, with their values as text; NULL for any other text.
 
-    The JSON functions stop reading where the first value ends. Inside an array
-    with a known last element, anything behind that value breaks the array or
-    changes its length.
+    The JSON functions stop reading where the first value ends. Inside an array whose
+    last element holds a hash of the text, which the text can't foresee, anything
+    behind the object breaks the array or changes its elements.
     """
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.json_object_keys(text).isNotNull() & F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "0"), F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(out) == 2) & (F.try_element_at(F.get(out, F.lit(1)), F.lit("end")) == mark)
+    return df.withColumn(out, listed).withColumn(out, F.when(whole, F.get(out, F.lit(0))))
 
 
 def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -50,28 +51,24 @@ def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``errors`` lists, sorted, 'not an object' or 'missing F', 'null F' and
     'not a number F' for each expected field F; it is empty for a valid row.
     """
-    text_schema = ", ".join(f"`{f}` string" for f in REQUEST_FIELDS)
-    keys = F.json_object_keys(F.col(payload))
-    fields = F.from_json(F.col(payload), text_schema)
-    is_object = is_json_object(F.col(payload))
+    parsed = with_json_fields(df, payload, "_fields")
+    is_object = F.col("_fields").isNotNull()
     errors: list[Column] = [F.when(~is_object, F.lit("not an object"))]
     values = {}
     for f in REQUEST_FIELDS:
-        present = F.array_contains(keys, F.lit(f))
-        raw = fields[f]
+        present = F.map_contains_key("_fields", F.lit(f))
+        raw = F.try_element_at("_fields", F.lit(f))
         numeric = raw.rlike(NUMBER_PATTERN)
-        if f in OPTIONAL_DEFAULTS:
-            errors.append(F.when(is_object & present & raw.isNull(), F.lit(f"null {f}")))
-        else:
-            errors.append(F.when(is_object & ~present, F.lit(f"missing {f}")))
-            errors.append(F.when(is_object & present & raw.isNull(), F.lit(f"null {f}")))
-        errors.append(F.when(is_object & present & raw.isNotNull() & ~numeric, F.lit(f"not a number {f}")))
+        if f not in OPTIONAL_DEFAULTS:
+            errors.append(F.when(~present, F.lit(f"missing {f}")))
+        errors.append(F.when(present & raw.isNull(), F.lit(f"null {f}")))
+        errors.append(F.when(~numeric, F.lit(f"not a number {f}")))
         value = F.when(numeric, raw.try_cast("double"))
         if f in OPTIONAL_DEFAULTS:
             value = F.when(~present, F.lit(OPTIONAL_DEFAULTS[f])).otherwise(value)
         values[f] = value
     err = F.array_sort(F.array_distinct(F.array_compact(F.array(*errors))))
-    out = df.withColumn("errors", err).withColumn("valid", F.size("errors") == 0)
+    out = parsed.withColumn("errors", err).withColumn("valid", F.size("errors") == 0)
     return out.select(
         *[c for c in df.columns if c not in values],
         "valid", "errors",

@@ -63,12 +63,10 @@ def stratified_split(df: DataFrame, key: str = KEY, label: str = LABEL, test_siz
     in_boundary = F.col("_b") == F.col("_bb")
     rank_w = Window.partitionBy(label, "_b").orderBy("_h", key)
     edge = marked.where(in_boundary).withColumn("_r", F.row_number().over(rank_w)).select(
-        key, label, (F.col("_bbefore") + F.col("_r") <= F.col("_quota")).alias("_test"))
+        *df.columns, (F.col("_bbefore") + F.col("_r") <= F.col("_quota")).alias("_test"))
     rest = marked.where(~in_boundary | F.col("_bb").isNull()).select(
-        key, label, (F.col("_bb").isNotNull() & (F.col("_b") < F.col("_bb"))).alias("_test"))
-    flags = edge.unionByName(rest)
-    out = df.join(flags.select(key, "_test"), on=key, how="inner")
-    return out.withColumn(split_col, F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
+        *df.columns, (F.col("_bb").isNotNull() & (F.col("_b") < F.col("_bb"))).alias("_test"))
+    return edge.unionByName(rest).withColumn(split_col, F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
 
 
 def split_summary(split: DataFrame, label: str = LABEL, split_col: str = "split") -> DataFrame:

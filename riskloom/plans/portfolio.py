@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import utc_day
-from riskloom.operators import binning, cleaning, features, history, profiling
+from riskloom.operators import binning, cleaning, features, history, profiling, repayment
 from riskloom.operators.ordering import running_totals
 from riskloom.sources import tables
 from riskloom.sources.tables import (
@@ -122,3 +122,8 @@ def engineered_correlation(spark: SparkSession, base: str) -> DataFrame:
     own = [c for c in RANKED_FEATURES if c in df.columns]
     attached = history.attach_history(df.select(KEY, LABEL, *own), _rollups(spark, base, "full"))
     return profiling.target_correlation(attached.select(LABEL, *RANKED_FEATURES))
+
+
+def roll_rates(spark: SparkSession, base: str) -> DataFrame:
+    """How loans move between days-late buckets from one instalment to the next, by product."""
+    return repayment.roll_rates(tables.load(spark, base, INSTALLMENTS), tables.load(spark, base, PREVIOUS))

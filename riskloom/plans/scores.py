@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import metrics, policy
+from riskloom.operators import calibration, fairness, metrics, policy, resampling
 from riskloom.sources import tables
-from riskloom.sources.tables import APPLICATIONS, KEY, SCORE_LOG
+from riskloom.sources.tables import APPLICATIONS, BATCH_SCORES, KEY, SCORE_LOG
 from riskloom.storage import run_folder
 
 
@@ -122,6 +122,22 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
     return metrics.compare_models(scored(spark, base))
 
 
+def fairness_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Approval rates and wrong decisions of each model by gender, family status and age band."""
+    return fairness.fairness_audit(scored(spark, base), tables.load(spark, base, APPLICATIONS))
+
+
+def calibrate_batch_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The latest batch's scores as default probabilities, learned from the test sample of the score log."""
+    batch = tables.read_raw(spark, base, BATCH_SCORES).select(KEY, "model", "prob")
+    return calibration.calibrate(batch, scored(spark, base).where("split = 'test'"))
+
+
+def model_gain_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Gains of each model over the baseline on the test sample, with 95 % intervals."""
+    return resampling.gain_intervals(scored(spark, base).where("split = 'test'"))
+
+
 def run_config_table(scored_set: DataFrame, split: str = "test") -> DataFrame:
     """Per model: cost-optimal cut-off under the approval floor, AUC and KS on ``split``."""
     test = scored_set.where(F.col("split") == split)

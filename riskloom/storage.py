@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -62,5 +62,16 @@ def run_folder(spark: SparkSession, kind: str) -> str:
     return os.path.join(storage_root(spark), kind, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` under the storage root and return the written table.
+
+    What follows reads the same rows however often it runs, also after the loss of an
+    executor, and the planner knows their size.
+    """
+    path = run_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def artefact_folder(spark: SparkSession, kind: str, fingerprint: str) -> str:
     return os.path.join(storage_root(spark), kind, fingerprint)

@@ -48,18 +48,23 @@ def test_scores_on_a_decile_edge(spark):
     assert {r["decile"]: r["total"] for r in table.collect()} == {d: 10 if d == 10 else 9 for d in range(1, 11)}
 
 
-def test_running_totals_spread_skewed_values(spark):
+@pytest.mark.parametrize("descending", [True, False])
+def test_running_totals_do_not_depend_on_the_borders(spark, descending):
     values = [float(i) for i in range(1000)] + [1e12]
-    df = spark.createDataFrame([("g", v, 1) for v in values], "g string, v double, n long")
-    cuts = df.selectExpr(f"percentile_approx(v, array({', '.join(str(k / 64) for k in range(1, 64))}), 1024) AS c").first()["c"]
-    sizes = np.bincount(np.searchsorted(cuts, values))
-    assert len(sizes) == 64 and sizes.max() < 40
-    for descending in (True, False):
-        got = {r["v"]: r["cum_n"] for r in ordering.running_totals(df, ["g"], "v", ["n"], descending).collect()}
-        order = sorted(values, reverse=descending)
-        assert got == {v: i + 1 for i, v in enumerate(order)}
-    quantiles = ordering.exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.99, 1.0]).collect()
-    assert {r["q"]: r["quantile"] for r in quantiles} == pytest.approx({q: float(np.quantile(values, q)) for q in (0.0, 0.25, 0.99, 1.0)})
+    df = spark.createDataFrame([(g, v, 1) for g in ("g", None) for v in values], "g string, v double, n long")
+    want = {v: i + 1 for i, v in enumerate(sorted(values, reverse=descending))}
+    for rows_per_range in (10**6, 300, 17):
+        got = ordering.running_totals(df, ["g"], "v", ["n"], descending, rows_per_range=rows_per_range).collect()
+        assert len(got) == 2002 and all(r["cum_n"] == want[r["v"]] for r in got)
+
+
+def test_quantiles_match_numpy_on_skewed_values(spark):
+    values = np.round(np.exp(np.random.default_rng(1).normal(size=30_000) * 3), 1)  # half of them are among few small values
+    df = spark.createDataFrame([("many", float(v)) for v in values] + [("few", float(v)) for v in range(13)] + [("none", None)], "g string, v double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.7, 0.99, 1.0]
+    got = {(r["g"], r["q"]): r["quantile"] for r in ordering.exact_quantiles(df.repartition(5), ["g"], "v", qs).collect()}
+    assert got == pytest.approx({(g, q): float(np.quantile(v, q)) for g, v in (("many", values), ("few", np.arange(13.0))) for q in qs})
+    assert ordering.values_near_quantiles(df, ["g"], "v", qs).where("g = 'many'").count() < len(set(values)) / 10
 
 
 def test_stability_index_of_known_shares(spark):

@@ -1,12 +1,13 @@
 """Request validation on payloads made up for the test, and streams that stop and go on."""
 
 import json
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from math import log
 
 import pytest
 
 from riskloom.operators.requests import REQUEST_FIELDS, parse_requests
+from riskloom.streaming import bursts
 from riskloom.streaming import requests as streams
 
 GOOD = {"AMT_INCOME_TOTAL": 100000, "AMT_CREDIT": "2.5e5", "AMT_ANNUITY": 9000.5, "DAYS_EMPLOYED": -400, "EXT_SOURCE_1": 0.5, "EXT_SOURCE_2": 0.5,
@@ -17,6 +18,9 @@ CASES = [
     (f"  {TEXT}\n", []),
     (TEXT + " and more", ["not an object"]),
     (TEXT + "]", ["not an object"]),
+    (TEXT + ",0] and more", ["not an object"]),
+    (TEXT + ',{"end":"0"}] and more', ["not an object"]),
+    ("", ["not an object"]),
     (f"{TEXT},{TEXT}", ["not an object"]),
     (TEXT.replace('"', "'"), ["not an object"]),
     (TEXT[:-1], ["not an object"]),
@@ -66,6 +70,22 @@ def test_drift_counts_each_request_once_in_its_week(spark, tmp_path):
     assert [r["psi"] for r in got.values()] == pytest.approx([psi, psi])
 
 
+def test_late_requests_join_bursts_over_restarts(spark, tmp_path):
+    schema = "request_id long, channel string, sent_at timestamp"
+    source, output, checkpoint = (str(tmp_path / n) for n in ("in", "out", "state"))
+
+    def at(minute):
+        return datetime(2024, 3, 10, 22, tzinfo=UTC) + timedelta(minutes=minute)
+
+    first = [(1, "web", at(0)), (2, "web", at(30)), (3, "web", at(61)), (4, "app", at(5)), (5, "web", at(110)), (6, "web", at(125))]
+    late = [(2, "web", at(30)), (7, "web", at(45)), (8, "app", at(300)), (9, "web", at(160))]  # a retry, a link between two bursts, two others
+    for rows in (first, late):
+        spark.createDataFrame(rows, schema).repartition(2).write.mode("append").parquet(source)
+        bursts.start_bursts(spark, source, spark.createDataFrame([], schema).schema, output, checkpoint, max_files=1).awaitTermination()
+    got = sorted((r["channel"], r["started_at"].astimezone(UTC), r["ended_at"].astimezone(UTC), r["requests"]) for r in bursts.bursts(spark, output).collect())
+    assert got == [("app", at(5), at(5), 1), ("app", at(300), at(300), 1), ("web", at(0), at(61), 4), ("web", at(110), at(125), 2), ("web", at(160), at(160), 1)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     from pyspark.ml import PipelineModel
