@@ -18,6 +18,8 @@ import re
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
@@ -38,11 +40,8 @@ from riskloom.sources.tables import KEY, LABEL
 CAP_COLUMNS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE"]
 CAP_QUANTILE = 0.99
 
-# Up to this many levels, a category column gets an indicator per level. A column with more is
-# hashed into a fixed number of indicators, so that neither the table's width nor what the driver
-# holds grows with the levels.
-INDICATOR_LEVELS = 500
-HASHED_INDICATORS = 64
+# The sparse vector with a 0/1 slot for every level of every category column with more than two levels.
+LEVELS = "category_levels"
 
 # Characters of a column name replaced by "_" (whitespace runs are replaced too).
 _NAME_SPECIALS = re.compile(r"[\[\]{}<>(),:\"']")
@@ -218,15 +217,12 @@ def indicator_levels(levels: DataFrame) -> DataFrame:
     return out
 
 
-def collect_levels(stats: DataFrame) -> tuple[dict[str, list[tuple]], dict[str, tuple[int, str]]]:
-    """The levels of the columns with few of them, and (null count, mode) of the columns with many."""
-    sizes = stats.groupBy("column").agg(F.count("level").alias("levels"), F.sum(F.when(F.col("level").isNull(), F.col("n")).otherwise(0)).alias("nulls"))
-    many = sizes.where(F.col("levels") > INDICATOR_LEVELS).join(level_modes(stats), "column").collect()  # a row for each column at most
-    wide = {r["column"]: (int(r["nulls"]), r["mode"]) for r in many}
-    few: dict[str, list[tuple]] = {}
-    for r in stats.where(~F.col("column").isin(*wide)).collect() if wide else stats.collect():
-        few.setdefault(r["column"], []).append((r["level"], int(r["n"]), r["first"]))
-    return few, wide
+def collect_levels(stats: DataFrame) -> dict[str, list[tuple]]:
+    """(level, n, first) of every level by column, as the fitted encoding needs them."""
+    levels: dict[str, list[tuple]] = {}
+    for r in stats.collect():
+        levels.setdefault(r["column"], []).append((r["level"], int(r["n"]), r["first"]))
+    return levels
 
 
 def modes_from_levels(levels: dict[str, list[tuple]]) -> dict[str, tuple[int, str | None]]:
@@ -285,6 +281,10 @@ class CleaningModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPar
     def get_state(self) -> dict:
         return json.loads(self.getOrDefault(self.state))
 
+    def level_names(self) -> list[str]:
+        """What each slot of the level vector stands for; the first level of a column has none."""
+        return unique_names([sanitize_name(f"{c}_{lv}") for c, levels in self.get_state()["onehot"].items() for lv in levels[1:]])
+
     def _transform(self, df: DataFrame) -> DataFrame:
         s = self.get_state()
         df = align_input(df, s["input_schema"])
@@ -294,24 +294,18 @@ class CleaningModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPar
         years = years_expressions(df)
         # The year columns are derived first, so every later expression names a column.
         df = df.select(*[q(c) for c in df.columns if c not in YEAR_COLUMNS], *[v.alias(k) for k, v in years.items()])
-        caps = s["caps"]
         medians = {c: m for c, m in s["medians"]}
         modes = {c: m for c, m in s["modes"]}
-        binary = s["binary"]
-        onehot = s["onehot"]
-        base: list[str] = []
         flags: list[str] = []
-        dummies: list[str] = []
-        for c in df.columns:
-            x = self._column(c, caps, medians, modes, binary, onehot, s.get("hashed", []), flags, dummies)
-            if x is not None:
-                base.append(x)
-        out = df.selectExpr(*base, *flags, *dummies)
+        base = [self._column(c, s["caps"], medians, modes, s["binary"], flags) for c in df.columns]
+        out = df.selectExpr(*base, *flags)
+        kept = [c for c in out.columns if c not in s["onehot"]]
+        out = with_level_vector(out, s["onehot"]).select(*map(q, kept), *([LEVELS] if s["onehot"] else []))
         return out.toDF(*unique_names([sanitize_name(c) for c in out.columns]))
 
     @staticmethod
-    def _column(name, caps, medians, modes, binary, onehot, hashed, flags, dummies):
-        """SQL text of one cleaned column; missing flags and level indicators are appended."""
+    def _column(name, caps, medians, modes, binary, flags):
+        """SQL text of one cleaned column; a missing flag is appended if it has one."""
         expr = quoted(name)
         if caps.get(name) is not None:
             cap = sql_literal(caps[name])
@@ -330,17 +324,32 @@ class CleaningModel(Transformer, _StateParams, DefaultParamsReadable, DefaultPar
             if len(levels) > 1:
                 code += f" WHEN ({expr}) = {sql_literal(levels[1])} THEN 1"
             return f"CASE {code} ELSE CAST(NULL AS INT) END AS {quoted(name)}"
-        if name in onehot:
-            for lv in onehot[name][1:]:
-                dummies.append(f"CAST(({expr}) <=> {sql_literal(lv)} AS INT) AS {quoted(f'{name}_{lv}')}")
-            return None
-        if name in hashed:
-            for i in range(HASHED_INDICATORS):
-                dummies.append(f"CAST(pmod(hash({expr}), {HASHED_INDICATORS}) = {i} AS INT) AS {quoted(f'{name}_hash_{i}')}")
-            return None
         return f"{expr} AS {quoted(name)}"
 
 
+def with_level_vector(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """Add ``category_levels``: a sparse vector with a slot for each level of each column but its first.
+
+    A row holds one entry for each column, however many levels there are. The first level, and one
+    that isn't listed, has no entry.
+    """
+    if not levels:
+        return df
+    index, vector = ([f"_{kind}_{i}" for i in range(len(levels))] for kind in ("index", "vector"))
+    indexed = df
+    for i, (column, known) in enumerate(levels.items()):
+        indexed = StringIndexerModel.from_labels(known[1:], inputCol=column, outputCol=index[i], handleInvalid="keep").transform(indexed)
+    # "keep" gives all other levels the last index, and the encoder leaves the last one out.
+    encoded = OneHotEncoder(inputCols=index, outputCols=vector, dropLast=True).fit(indexed).transform(indexed)
+    return VectorAssembler(inputCols=vector, outputCol=LEVELS).transform(encoded)
+
+
+def with_level_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """The level vector as 0/1 columns, one for each of its slots' ``names``."""
+    spread = df.withColumn("_slots", vector_to_array(LEVELS))
+    return spread.select(*[q(c) for c in df.columns if c != LEVELS], *[F.get("_slots", F.lit(i)).alias(n) for i, n in enumerate(names)])
+
+
 def align_input(df: DataFrame, schema_json: str | None) -> DataFrame:
     """Give a table the columns the statistics were fitted on: absent numeric ones as 0,
     absent strings as NULL, extra columns dropped."""
@@ -373,8 +382,8 @@ def fit_cleaning(df: DataFrame, approximate: bool = False,
     capped = apply_caps(stage, caps)
     med = fit_medians(capped, approximate=approximate)
     medians = [(r["column"], r["median"]) for r in med.collect()]
-    levels, wide = collect_levels(level_stats(capped))
-    modes = modes_from_levels(levels) | {c: x for c, x in wide.items() if x[0]}
+    levels = collect_levels(level_stats(capped))
+    modes = modes_from_levels(levels)
     enc = encodings_from_levels(levels, modes)
     state = {
         "input_schema": input_schema,
@@ -384,7 +393,6 @@ def fit_cleaning(df: DataFrame, approximate: bool = False,
         "modes": [(c, m) for c, (_, m) in modes.items()],
         "binary": enc["binary"],
         "onehot": enc["onehot"],
-        "hashed": sorted(wide),
     }
     return CleaningModel(state=json.dumps(state))
 

@@ -10,37 +10,24 @@ from __future__ import annotations
 
 import json
 
-from pyspark import SparkContext, keyword_only
+from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import double_literal, finite_or_zero_sql, quoted
-from riskloom.operators.cleaning import _StateParams, numeric_columns
+from riskloom.operators.cleaning import LEVELS, _StateParams, numeric_columns
 from riskloom.operators.features import application_features
-from riskloom.operators.metrics import curve_summary
 from riskloom.sources.tables import KEY, LABEL
 
 FEATURES_COL = "features"
 INVERSE_STRENGTH = 0.01
 MAX_ITER_LOGISTIC = 1000
 
-# Boosted-tree settings: learning rate, depth, rows per leaf, row and feature sampling, seed.
-BOOSTED_PARAMS = {
-    "stepSize": 0.05,
-    "maxDepth": 6,
-    "minInstancesPerNode": 100,
-    "subsamplingRate": 0.8,
-    "featureSubsetStrategy": "0.8",
-    "seed": 42,
-}
-MAX_TREES = 1000
-PATIENCE = 50
-
 
 class FeatureModel(Transformer, _StateParams, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the engineered application features of a profile (``full`` or ``compact``)."""
@@ -109,14 +96,27 @@ def population_stats(df: DataFrame, cols: list[str]) -> list[tuple[float, float]
     return [got.get(i, (0.0, 0.0)) for i in range(len(cols))]
 
 
-def prepare_stage(df: DataFrame, standardize: bool, keep: list[str] | None = None) -> PrepareModel:
+def prepare_stage(df: DataFrame, standardize: bool) -> PrepareModel:
     feats = feature_columns(df)
-    state = {"features": feats, "keep": keep or []}
+    state = {"features": feats}
     if standardize:
         state["scale"] = population_stats(df, feats)
     return PrepareModel(state=json.dumps(state))
 
 
+def vector_stages(df: DataFrame, standardize: bool) -> list[Transformer]:
+    """The stages that turn cleaned rows into ``features``: all numeric columns, then the level vector.
+
+    Standardized levels are divided by their deviation but not centred, which would fill
+    their zeros; the model's intercept takes up the difference.
+    """
+    prepared, levels = prepare_stage(df, standardize), []
+    if LEVELS in df.columns and standardize:
+        levels = [StandardScaler(inputCol=LEVELS, outputCol="scaled_levels", withMean=False).fit(df)]
+    last = ["scaled_levels" if levels else LEVELS] if LEVELS in df.columns else []
+    return [prepared, *levels, assembler([*prepared.features(), *last])]
+
+
 def assembler(feats: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=feats, outputCol=FEATURES_COL, handleInvalid="keep")
 
@@ -132,42 +132,10 @@ def logistic(n_weight: float, c: float = INVERSE_STRENGTH, max_iter: int = MAX_I
                               maxIter=max_iter, tol=1e-9)
 
 
-def boosted(n_trees: int, weight_col: str = "weight", leaf_col: str = "") -> GBTClassifier:
-    g = GBTClassifier(featuresCol=FEATURES_COL, labelCol=LABEL, weightCol=weight_col, maxIter=n_trees,
-                      lossType="logistic", cacheNodeIds=True, checkpointInterval=10, **BOOSTED_PARAMS)
-    if leaf_col:
-        g.setLeafCol(leaf_col)
-    return g
-
-
-def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
-    """The ensemble of the first ``n`` trees of a fitted one, as if growth had stopped there."""
-    j, gateway = model._java_obj, SparkContext._gateway
-    kind = gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    trees, weights = gateway.new_array(kind, n), gateway.new_array(gateway.jvm.double, n)
-    for i in range(n):
-        trees[i], weights[i] = j.trees()[i], float(model.treeWeights[i])
-    return GBTClassificationModel(gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        f"{model.uid}_{n}", trees, weights, model.numFeatures, 2))
-
-
 def probability(df: DataFrame, out: str = "prob") -> DataFrame:
     return df.withColumn(out, vector_to_array(F.col("probability")).getItem(1))
 
 
-def tree_leaf_values(spark, model_path: str) -> DataFrame:
-    """``(tree, leaf, value)`` of a saved tree ensemble; ``leaf`` numbers leaves left to right.
-
-    Saved node ids are assigned in pre-order, so sorting a tree's leaves by id
-    gives their left-to-right order, which is the index ``leafCol`` reports.
-    """
-    nodes = spark.read.parquet(f"{model_path}/data")
-    leaves = nodes.where(F.col("nodeData.leftChild") < 0).select(
-        F.col("treeID").alias("tree"), F.col("nodeData.id").alias("_id"), F.col("nodeData.prediction").alias("value"))
-    w = Window.partitionBy("tree").orderBy("_id")
-    return leaves.withColumn("leaf", (F.row_number().over(w) - 1).cast("int")).drop("_id")
-
-
 def split_counts(spark, model_path: str) -> DataFrame:
     """``(feature_index, splits)``: inner nodes per feature over all trees of a saved ensemble."""
     nodes = spark.read.parquet(f"{model_path}/data")
@@ -175,41 +143,6 @@ def split_counts(spark, model_path: str) -> DataFrame:
         F.col("nodeData.split.featureIndex").alias("feature_index")).agg(F.count(F.lit(1)).alias("splits"))
 
 
-def prefix_auc(scored_leaves: DataFrame, leaf_values: DataFrame, tree_weights: list[float],
-               leaf_col: str = "leaves") -> DataFrame:
-    """Validation AUC of the first i trees for every i: ``(iteration, valid_auc)``.
-
-    Each row's leaf per tree becomes that tree's weighted output; a running sum
-    over trees gives the margin after i trees, which orders rows exactly as
-    the probability of the i-tree model does.
-    """
-    spark = scored_leaves.sparkSession
-    weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(tree_weights)], "tree int, weight double")
-    exploded = scored_leaves.select(
-        KEY, LABEL, F.posexplode(vector_to_array(F.col(leaf_col))).alias("tree", "leaf")
-    ).withColumn("leaf", F.col("leaf").cast("int"))
-    # Both lookup tables have one row per tree (or leaf) of the model: bounded by its size.
-    contrib = exploded.join(F.broadcast(leaf_values), ["tree", "leaf"], "inner").join(
-        F.broadcast(weights), "tree", "inner").withColumn("_c", F.col("value") * F.col("weight"))
-    w = Window.partitionBy(KEY).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    margins = contrib.select(KEY, LABEL, (F.col("tree") + 1).alias("iteration"), F.sum("_c").over(w).alias("prob"))
-    return curve_summary(margins, ["iteration"]).select(F.col("iteration").cast("int"), F.col("auc").alias("valid_auc"))
-
-
-def early_stopping(aucs: list[tuple[int, float]], patience: int = PATIENCE,
-                   max_trees: int = MAX_TREES) -> tuple[int, int]:
-    """(best iteration, last grown iteration) under the patience rule; earliest best on ties."""
-    best_i, best = 0, float("-inf")
-    last = 0
-    for i, a in sorted(aucs):
-        last = i
-        if a is not None and a > best:
-            best_i, best = i, a
-        if i - best_i >= patience or i >= max_trees:
-            break
-    return best_i, last
-
-
 def coefficient_table(spark, coefficients, feats: list[str]) -> DataFrame:
     rows = [(f, float(c)) for f, c in zip(feats, coefficients.toArray())]
     return spark.createDataFrame(rows, "feature string, coefficient double")

@@ -18,14 +18,13 @@ import json
 import os
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import utc_day
-from riskloom.operators import cleaning, explaining, history, metrics, modeling, policy, splitting
+from riskloom.operators import boosting, cleaning, explaining, history, metrics, modeling, policy, splitting
 from riskloom.operators.features import SERVING_FEATURES, serving_features
 from riskloom.operators.ordering import top_k
 from riskloom.sources import tables
@@ -42,7 +41,6 @@ from riskloom.sources.tables import (
 from riskloom.storage import artefact_folder, input_fingerprint, run_folder
 
 TRAINING_TABLES = [APPLICATIONS, BUREAU, PREVIOUS, INSTALLMENTS]
-FIRST_GROWTH = 150
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -72,62 +70,39 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _grow_boosted(spark: SparkSession, train_vec: DataFrame, valid_vec: DataFrame, folder: str):
-    """Grow trees until 50 in a row bring no validation AUC gain (at most 1000).
-
-    MLlib cannot add trees to a fitted ensemble, so the ensemble is refitted
-    with a larger size when the rule has not fired yet; the same seed and
-    data reproduce the earlier trees, so the per-tree AUCs of the smaller fit
-    are a prefix of the larger one. Returns the best size, the AUC after each
-    tree, and the trees up to the best size.
-    """
-    size = FIRST_GROWTH
-    while True:
-        model = modeling.boosted(size, leaf_col="leaves").fit(train_vec)
-        path = os.path.join(folder, f"grow_{size}")
-        model.write().overwrite().save(path)
-        leaves = modeling.tree_leaf_values(spark, path)
-        aucs = modeling.prefix_auc(model.transform(valid_vec), leaves, list(model.treeWeights))
-        rows = sorted((int(r["iteration"]), r["valid_auc"]) for r in aucs.collect())
-        best, last = modeling.early_stopping(rows)
-        if last - best >= modeling.PATIENCE or size >= modeling.MAX_TREES:
-            kept = [(i, a) for i, a in rows if i <= last]
-            return best, kept, modeling.first_trees(model, max(best, 1))
-        size = min(modeling.MAX_TREES, size * 2)
-
-
 class Fitted(NamedTuple):
-    """Both classifiers, the stages that prepare cleaned rows for them, and how the trees were chosen."""
+    """Both classifiers, the stages that prepare cleaned rows for each, and how the trees were chosen."""
 
-    plain: modeling.PrepareModel
-    scaled: modeling.PrepareModel
-    assembler: VectorAssembler
+    scaled: list[Transformer]
     logistic: LogisticRegressionModel
+    plain: list[Transformer]
     boosted: GBTClassificationModel
     best: int
     growth: list[tuple[int, float]]
 
 
-def _fit_both(spark: SparkSession, train: DataFrame, grown_on: DataFrame, valid: DataFrame, folder: str) -> Fitted:
+def _through(stages: list[Transformer], df: DataFrame) -> DataFrame:
+    for stage in stages:
+        df = stage.transform(df)
+    return df
+
+
+def _fit_both(train: DataFrame, grown_on: DataFrame, valid: DataFrame, folder: str) -> Fitted:
     """Fit the logistic regression on ``train``; grow trees on ``grown_on`` until ``valid`` shows no more gain."""
-    plain = modeling.prepare_stage(train, standardize=False)
-    scaled = modeling.prepare_stage(train, standardize=True)
-    asm = modeling.assembler(plain.features())
+    plain, scaled = (modeling.vector_stages(train, standardize=s) for s in (False, True))
     # Logistic regression: standardized inputs, balanced class weights.
-    weighted = asm.transform(scaled.transform(splitting.with_weights(train, "balanced")))
-    logistic = modeling.logistic(float(train.count())).fit(weighted)
+    logistic = modeling.logistic(float(train.count())).fit(_through(scaled, splitting.with_weights(train, "balanced")))
     # Boosted trees: positives weighted negatives / positives.
-    gb_train = _materialize(asm.transform(plain.transform(splitting.with_weights(grown_on, "scale_pos"))),
-                            os.path.join(folder, "boosted_train"))
-    best, growth, boosted = _grow_boosted(spark, gb_train, asm.transform(plain.transform(valid)), os.path.join(folder, "growth"))
-    return Fitted(plain, scaled, asm, logistic, boosted, best, growth)
+    rows = _materialize(_through(plain, splitting.with_weights(grown_on, "scale_pos")).select(LABEL, "weight", "features"), os.path.join(folder, "boosted_train"))
+    checked = _materialize(_through(plain, valid).select(LABEL, "features"), os.path.join(folder, "boosted_valid"))
+    return Fitted(scaled, logistic, plain, *boosting.grow(rows, checked, os.path.join(folder, "growth")))
 
 
 def _score_both(fitted: Fitted, staged: DataFrame) -> DataFrame:
     """(key, label, model, prob) of both models for cleaned rows."""
     parts = []
-    for name, prep, model in (("logistic", fitted.scaled, fitted.logistic), ("boosted", fitted.plain, fitted.boosted)):
-        scored = modeling.probability(model.transform(fitted.assembler.transform(prep.transform(staged))))
+    for name, stages, model in (("logistic", fitted.scaled, fitted.logistic), ("boosted", fitted.plain, fitted.boosted)):
+        scored = modeling.probability(_through([*stages, model], staged))
         parts.append(scored.select(KEY, LABEL, F.lit(name).alias("model"), "prob"))
     return parts[0].unionByName(parts[1])
 
@@ -153,14 +128,14 @@ def train_models(spark: SparkSession, base: str) -> str:
     staged_train = _materialize(feats.transform(clean.transform(train_raw)), os.path.join(root, "staged_train"))
     staged_test = _materialize(feats.transform(clean.transform(test_raw)), os.path.join(root, "staged_test"))
 
-    both = _fit_both(spark, staged_train, staged_train, staged_test, root)  # the test side stops the growth
-    feature_list = both.plain.features()
-    logistic_pipe = PipelineModel(stages=[clean, feats, both.scaled, both.assembler, both.logistic])
+    both = _fit_both(staged_train, staged_train, staged_test, root)  # the test side stops the growth
+    feature_list = cleaning.unique_names([*both.plain[0].features(), *clean.level_names()])
+    logistic_pipe = PipelineModel(stages=[clean, feats, *both.scaled, both.logistic])
     logistic_pipe.write().overwrite().save(os.path.join(root, "logistic"))
     rows = [(i, float(a) if a is not None else None, i == both.best) for i, a in both.growth]
     spark.createDataFrame(rows, "iteration int, valid_auc double, is_best boolean").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(root, "best_iteration"))
-    boosted_pipe = PipelineModel(stages=[clean, feats, both.plain, both.assembler, both.boosted])
+    boosted_pipe = PipelineModel(stages=[clean, feats, *both.plain, both.boosted])
     boosted_pipe.write().overwrite().save(os.path.join(root, "boosted"))
     both.boosted.write().overwrite().save(os.path.join(root, "boosted_trees"))
     _write_text(spark, os.path.join(root, "features"), json.dumps(feature_list))
@@ -242,7 +217,7 @@ def out_of_time_validation(spark: SparkSession, base: str, test_months: int = 6)
     grown_on, chosen_on, test = (_materialize(feats.transform(clean.transform(df)), os.path.join(folder, name)) for name, df in (
         ("staged_train", train_raw.where("split = 'train'").drop("split")), ("staged_choice", train_raw.where("split = 'test'").drop("split")),
         ("staged_test", rows.join(late.select(KEY), KEY, "left_semi"))))
-    both = _fit_both(spark, grown_on.unionByName(chosen_on), grown_on, chosen_on, folder)
+    both = _fit_both(grown_on.unionByName(chosen_on), grown_on, chosen_on, folder)
     scores = _materialize(_score_both(both, test).join(late.select(KEY, "test_month"), KEY), os.path.join(folder, "scores"))
     return metrics.curve_summary(scores, ["model", "test_month"]).select(
         "model", "test_month", F.lit(split.count()).cast("long").alias("n_train"), "n", "defaults", "default_rate", "auc", "ks")
@@ -305,7 +280,7 @@ def model_roundtrip_check(spark: SparkSession, base: str) -> DataFrame:
     a1 = metrics.roc_auc(both.select(F.lit("m").alias("model"), LABEL, F.col("p1").alias("prob")), ["model"])
     diff = both.agg(F.count(F.lit(1)).alias("n_test"), F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff"),
                     F.lit("m").alias("model"))
-    same = reloaded.stages[2].features() == saved_feats
+    same = [*reloaded.stages[2].features(), *reloaded.stages[0].level_names()] == saved_feats
     return diff.join(a0.select("model", F.col("auc").alias("auc_before")), "model").join(
         a1.select("model", F.col("auc").alias("auc_after")), "model").select(
         "n_test", "auc_before", "auc_after", "max_abs_diff", F.lit(same).alias("same_features"))
@@ -342,15 +317,19 @@ def build_feature_table(spark: SparkSession, base: str) -> DataFrame:
 def prepare_features(spark: SparkSession, base: str) -> DataFrame:
     """Key, label and the assembled feature vector (missing and non-finite values as 0)."""
     table = build_feature_table(spark, base)
-    prep = modeling.prepare_stage(table, standardize=False)
-    return modeling.assembler(prep.features()).transform(prep.transform(table)).select(KEY, LABEL, "features")
+    return _through(modeling.vector_stages(table, standardize=False), table).select(KEY, LABEL, "features")
 
 
 def align_features(spark: SparkSession, base: str) -> DataFrame:
-    """New applicants' own columns and scoring-time features, as the saved model's feature columns in its order."""
-    feats = json.loads(_read_text(spark, os.path.join(train_models(spark, base), "features")))
-    new = tables.load(spark, base, NEW_APPLICATIONS)
-    return cleaning.align_features(serving_features(new, keep=[c for c in new.columns if c != KEY]), feats, keep=(KEY,))
+    """New applicants with exactly the saved model's feature columns, in its order and coded as in training.
+
+    The history of credits and repayments isn't attached here, so its columns are absent and become 0.
+    """
+    root = train_models(spark, base)
+    clean, features, prepared, *_ = PipelineModel.load(os.path.join(root, "boosted")).stages
+    rows = _through([clean, features, prepared], tables.load(spark, base, NEW_APPLICATIONS))
+    names = json.loads(_read_text(spark, os.path.join(root, "features")))
+    return cleaning.align_features(cleaning.with_level_columns(rows, names[len(prepared.features()):]), names, keep=(KEY,))
 
 
 def standardize_stats(spark: SparkSession, base: str) -> DataFrame:

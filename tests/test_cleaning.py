@@ -27,10 +27,13 @@ def test_a_column_with_thousands_of_levels(spark):
     df = spark.range(5000).selectExpr("id AS SK_ID_CURR", "id % 2 AS TARGET", "IF(id = 7, NULL, concat('level ', id)) AS wide",
                                       "IF(id % 3 = 0, 'p', IF(id % 3 = 1, 'q', 'Q')) AS narrow")
     assert cleaning.indicator_levels(cleaning.imputed_levels(cleaning.level_stats(df))).where("column = 'wide'").count() == 4999
-    out = cleaning.fit_cleaning(df, drop=None).transform(df)
-    hashed = [c for c in out.columns if c.startswith("wide_hash_")]
-    assert len(hashed) == cleaning.HASHED_INDICATORS and {"narrow_q", "narrow_p", "narrow_Q"} & set(out.columns)
-    assert out.selectExpr(f"min({' + '.join(hashed)}) AS lo", f"max({' + '.join(hashed)}) AS hi").first()[:] == (1, 1)
+    clean = cleaning.fit_cleaning(df, drop=None)
+    names = clean.level_names()
+    assert len(names) == 4998 + 2 and names[-2:] == ["narrow_p", "narrow_q"]  # 'Q' and one level of the wide column come first
+    slots = {r["SK_ID_CURR"]: [names[i] for i in r["category_levels"].indices] for r in clean.transform(df).collect()}
+    for i, got in slots.items():
+        want = [f"wide_level_{i}"] * (i not in (0, 7)) + [["narrow_p"], ["narrow_q"], []][i % 3]
+        assert got == want
 
 
 def test_medians_fill_after_the_caps(spark):

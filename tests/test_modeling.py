@@ -3,8 +3,12 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
-from riskloom.operators import modeling
+from riskloom.operators import boosting, modeling
+from riskloom.operators.metrics import curve_summary
 
 
 def test_population_stats_match_numpy(spark):
@@ -22,11 +26,27 @@ def test_population_stats_of_no_columns(spark):
     assert modeling.population_stats(spark.range(3), []) == []
 
 
-def test_the_first_trees_are_those_of_a_smaller_fit(spark):
-    rows = [(i, math.sin(i), math.cos(3 * i), int(math.sin(i) + math.cos(3 * i) ** 2 > 0.6), 1.0) for i in range(1500)]
-    table = modeling.assembler(["a", "b"]).transform(spark.createDataFrame(rows, "SK_ID_CURR long, a double, b double, TARGET long, weight double"))
-    cut = modeling.first_trees(modeling.boosted(6).fit(table), 3)
-    small = modeling.boosted(3).fit(table)
-    assert cut.getNumTrees == 3
-    scores = [[r["prob"] for r in modeling.probability(m.transform(table)).orderBy("SK_ID_CURR").select("prob").collect()] for m in (cut, small)]
-    assert scores[0] == scores[1]
+@pytest.fixture(scope="module")
+def rows(spark):
+    made = [(i, math.sin(i), math.cos(3 * i), int(math.sin(i) + math.cos(3 * i) ** 2 + 0.4 * math.sin(7 * i) > 0.6), 1.0 + i % 2) for i in range(1500)]
+    return modeling.assembler(["a", "b"]).transform(spark.createDataFrame(made, "SK_ID_CURR long, a double, b double, TARGET long, weight double")).repartition(2)
+
+
+def test_trees_grown_one_by_one_are_those_of_a_whole_fit(rows, tmp_path):
+    tree = {"maxDepth": 3, "minInstancesPerNode": 20}
+    grown, best, aucs = boosting.grow(rows, rows, str(tmp_path), patience=12, max_trees=12, params=tree)
+    whole = GBTClassifier(labelCol="TARGET", weightCol="weight", maxIter=best, stepSize=0.05, lossType="logistic", **tree).fit(rows)
+    assert grown.getNumTrees == best and len(aucs) == 12
+    scores = [[r["prob"] for r in modeling.probability(m.transform(rows)).orderBy("SK_ID_CURR").select("prob").collect()] for m in (grown, whole)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+    auc = curve_summary(modeling.probability(grown.transform(rows)).withColumn("model", F.lit("m")), ["model"]).first()["auc"]
+    assert dict(aucs)[best] == pytest.approx(auc)
+
+
+def test_growth_stops_when_patience_is_over(rows, tmp_path):
+    _, best, aucs = boosting.grow(rows.where("SK_ID_CURR % 2 = 0"), rows.where("SK_ID_CURR % 2 = 1"), str(tmp_path), patience=3, max_trees=40,
+                                  params={"maxDepth": 2})
+    values = [a for _, a in aucs]
+    assert [i for i, _ in aucs] == list(range(1, len(aucs) + 1))
+    assert best == values.index(max(values)) + 1 and (len(aucs) == best + 3 or len(aucs) == 40)
+    assert boosting.early_stopping([(1, 0.5), (2, 0.7), (3, 0.7), (4, 0.6), (5, 0.9)], patience=2) == (2, 4)
