@@ -57,6 +57,11 @@ def _read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r[0] for r in spark.read.text(path).collect())
 
 
+def feature_names(spark: SparkSession, root: str) -> list[str]:
+    """What each place of the saved models' feature vectors stands for."""
+    return json.loads(_read_text(spark, os.path.join(root, "features")))
+
+
 def attached_applications(spark: SparkSession, base: str, table: str = APPLICATIONS) -> DataFrame:
     """An application table with the three history rollups attached (0 where none)."""
     apps = tables.load(spark, base, table)
@@ -245,7 +250,7 @@ def predict_proba(spark: SparkSession, base: str) -> DataFrame:
 def top_coefficients(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     root = train_models(spark, base)
     model = PipelineModel.load(os.path.join(root, "logistic"))
-    feats = json.loads(_read_text(spark, os.path.join(root, "features")))
+    feats = feature_names(spark, root)
     coef = modeling.coefficient_table(spark, model.stages[-1].coefficients, feats)
     ranked = top_k(coef.withColumn("_abs", F.abs("coefficient")), "_abs", k, tie=["feature"])
     return ranked.select("feature", "coefficient",
@@ -257,7 +262,7 @@ def feature_importance(spark: SparkSession, base: str, k: int = 25) -> DataFrame
     root = train_models(spark, base)
     path = os.path.join(root, "boosted")
     model = PipelineModel.load(path)
-    feats = json.loads(_read_text(spark, os.path.join(root, "features")))
+    feats = feature_names(spark, root)
     gains = model.stages[-1].featureImportances.toArray()
     names = spark.createDataFrame([(i, f, float(gains[i])) for i, f in enumerate(feats)],
                                   "feature_index int, feature string, gain double")
@@ -272,7 +277,7 @@ def model_roundtrip_check(spark: SparkSession, base: str) -> DataFrame:
     before = spark.read.parquet(os.path.join(root, "scores")).where(
         (F.col("model") == "boosted") & (F.col("split") == "test")).select(KEY, LABEL, F.col("prob").alias("p0"))
     reloaded = PipelineModel.load(os.path.join(root, "boosted"))
-    saved_feats = json.loads(_read_text(spark, os.path.join(root, "features")))
+    saved_feats = feature_names(spark, root)
     test_raw = spark.read.parquet(os.path.join(root, "labelled")).where(F.col("split") == "test").drop("split")
     after = modeling.probability(reloaded.transform(test_raw)).select(KEY, F.col("prob").alias("p1"))
     both = before.join(after, KEY, "inner")
@@ -304,7 +309,7 @@ def explain_decisions(spark: SparkSession, base: str) -> DataFrame:
     model = PipelineModel.load(os.path.join(root, "boosted"))
     scored = modeling.probability(model.transform(attached_applications(spark, base, NEW_APPLICATIONS)), "default_probability")
     leaves = explaining.read_leaves(spark, os.path.join(root, "boosted_trees"))
-    return explaining.explain(scored, KEY, leaves, json.loads(_read_text(spark, os.path.join(root, "features"))))
+    return explaining.explain(scored, KEY, leaves, feature_names(spark, root))
 
 
 def build_feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -328,7 +333,7 @@ def align_features(spark: SparkSession, base: str) -> DataFrame:
     root = train_models(spark, base)
     clean, features, prepared, *_ = PipelineModel.load(os.path.join(root, "boosted")).stages
     rows = _through([clean, features, prepared], tables.load(spark, base, NEW_APPLICATIONS))
-    names = json.loads(_read_text(spark, os.path.join(root, "features")))
+    names = feature_names(spark, root)
     return cleaning.align_features(cleaning.with_level_columns(rows, names[len(prepared.features()):]), names, keep=(KEY,))
 
 

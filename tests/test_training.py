@@ -3,9 +3,11 @@
 import math
 import os
 
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
-from riskloom.plans import training
+from riskloom.plans import decisions, history, training
 from riskloom.sources import tables
 from tests.conftest import data_root
 
@@ -31,6 +33,40 @@ def test_models_beat_chance_on_held_out_rows(spark, base):
     assert math.isnan(out.loc["logistic", "optimal_threshold"]) or out.loc["logistic", "optimal_threshold"] is None
 
 
+def test_boosted_trees_keep_up_with_the_baseline(spark, base):
+    boosted, logistic = training.fit_boosted(spark, base).first(), training.fit_logistic(spark, base).first()
+    assert boosted["auc_test"] > 0.6 and boosted["auc_test"] >= logistic["auc_test"] - 0.02
+    growth = training.best_iteration(spark, base).toPandas().sort_values("iteration")
+    best = growth.loc[growth["is_best"], "iteration"].tolist()
+    assert best == [growth.loc[growth["valid_auc"].idxmax(), "iteration"]] == [boosted["n_trees"]]
+    assert len(growth) == growth["iteration"].max() <= min(best[0] + 50, 1000)
+    assert growth["valid_auc"].max() == pytest.approx(boosted["auc_test"])
+
+
+def test_aligned_features_are_those_the_model_sees(spark, base):
+    root = training.train_models(spark, base)
+    names = training.feature_names(spark, root)
+    got = training.align_features(spark, base)
+    assert got.columns == ["SK_ID_CURR", *names]
+    model = PipelineModel.load(os.path.join(root, "boosted"))
+    seen = model.transform(tables.load(spark, base, tables.NEW_APPLICATIONS)).select("SK_ID_CURR", "features")
+    want = {r["SK_ID_CURR"]: tuple(r["features"].toArray()) for r in seen.collect()}
+    assert {r[0]: r[1:] for r in map(tuple, got.collect())} == want
+
+
+def test_refreshed_and_counter_offered_decisions_agree_with_the_batch(spark, base):
+    batch = training.batch_score_applications(spark, base).toPandas().set_index("SK_ID_CURR")
+    fresh = decisions.refresh_decisions(spark, base).toPandas().set_index("SK_ID_CURR")
+    assert len(fresh) and np.allclose(fresh["new_probability"], batch.loc[fresh.index, "default_probability"], atol=1e-12)
+    whole = history.installment_rollup(spark, base).toPandas().set_index("SK_ID_CURR").loc[fresh.index].fillna(0)
+    assert np.allclose(fresh[whole.columns], whole)
+    offers = decisions.counter_offers(spark, base).toPandas().set_index("SK_ID_CURR")
+    assert set(offers.index) == set(batch.index[batch["decision"] == "REJECT"])
+    found = offers.dropna(subset=["offered_credit"])
+    assert (found["offered_probability"] < 0.5).all() and (found["offered_credit"] < found["requested_credit"]).all()
+    assert offers["offered_probability"].isna().equals(offers["offered_credit"].isna())
+
+
 def test_saved_model_reproduces_scores(spark, base):
     row = training.model_roundtrip_check(spark, base).first()
     assert row["same_features"]
