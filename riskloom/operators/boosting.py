@@ -18,11 +18,12 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.tables import LABEL
+from riskloom.sources.tables import KEY, LABEL
 
-# Learning rate, and the settings of each tree: depth, rows per leaf, row and feature sampling.
+# Learning rate, share of the rows that each tree sees, and the settings of a tree: depth, rows per leaf, feature sampling.
 LEARNING_RATE = 0.05
-TREE_PARAMS = {"maxDepth": 6, "minInstancesPerNode": 100, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+ROW_SHARE = 0.8
+TREE_PARAMS = {"maxDepth": 6, "minInstancesPerNode": 100, "featureSubsetStrategy": "0.8"}
 SEED = 42
 MAX_TREES = 1000
 PATIENCE = 50
@@ -78,12 +79,13 @@ def early_stopping(aucs: list[tuple[int, float]], patience: int = PATIENCE, max_
 
 
 def grow(train: DataFrame, valid: DataFrame, folder: str, patience: int = PATIENCE, max_trees: int = MAX_TREES, params: dict = TREE_PARAMS,
-         seed: int = SEED) -> tuple[GBTClassificationModel, int, list[tuple[int, float]]]:
+         row_share: float = ROW_SHARE, seed: int = SEED) -> tuple[GBTClassificationModel, int, list[tuple[int, float]]]:
     """Grow trees on ``train`` until ``patience`` in a row bring no AUC gain on ``valid``.
 
-    Both have the label and ``features``, ``train`` also ``weight``. Returns the model up to the best
-    tree, its number of trees, and the AUC after each tree. Every few trees the
-    rows are written to ``folder`` with their margins, which keeps plans and recovery short.
+    Both have the label and ``features``, ``train`` also the key and ``weight``. Returns the model up to
+    the best tree, its number of trees, and the AUC after each tree. Which rows a tree sees
+    depends on their keys, not on how the table is cut. Every few trees the rows are
+    written to ``folder`` with their margins, which keeps plans and recovery short.
     """
     made = Trees(train.select("features").first()[0].size)
     learner = RandomForestRegressor(labelCol="_target", weightCol="weight", numTrees=1, bootstrap=False, **params)
@@ -96,7 +98,8 @@ def grow(train: DataFrame, valid: DataFrame, folder: str, patience: int = PATIEN
         for i in range(start, stop):
             # The first tree learns the classes themselves, the others the gradient of the log-loss.
             target = 4.0 * sign / (1.0 + F.exp(2.0 * sign * F.col(MARGIN))) if i else sign
-            tree = learner.setSeed(seed + i).fit(made.add_margin(train, start, i).withColumn("_target", target))
+            seen = train.where(F.pmod(F.xxhash64(KEY, F.lit(seed + i)), F.lit(1000)) < 1000 * row_share)
+            tree = learner.setSeed(seed + i).fit(made.add_margin(seen, start, i).withColumn("_target", target))
             made.add(tree._java_obj.trees()[0], LEARNING_RATE if i else 1.0)
         with ThreadPoolExecutor(4) as pool:
             aucs += pool.map(lambda i: (i, auc.evaluate(made.add_margin(valid, start, i))), range(start + 1, stop + 1))

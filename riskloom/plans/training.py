@@ -40,6 +40,8 @@ from riskloom.sources.tables import (
 )
 from riskloom.storage import artefact_folder, input_fingerprint, run_folder
 
+# Trees are fitted in many short jobs: small tables get few parts, large ones as many as their rows fill.
+ROWS_PER_SMALL_PART, SMALL_PARTS, ROWS_PER_PART = 2000, 64, 200_000
 TRAINING_TABLES = [APPLICATIONS, BUREAU, PREVIOUS, INSTALLMENTS]
 
 
@@ -98,8 +100,11 @@ def _fit_both(train: DataFrame, grown_on: DataFrame, valid: DataFrame, folder: s
     # Logistic regression: standardized inputs, balanced class weights.
     logistic = modeling.logistic(float(train.count())).fit(_through(scaled, splitting.with_weights(train, "balanced")))
     # Boosted trees: positives weighted negatives / positives.
-    rows = _materialize(_through(plain, splitting.with_weights(grown_on, "scale_pos")).select(LABEL, "weight", "features"), os.path.join(folder, "boosted_train"))
-    checked = _materialize(_through(plain, valid).select(LABEL, "features"), os.path.join(folder, "boosted_valid"))
+    n = grown_on.count()
+    parts = max(min(1 + n // ROWS_PER_SMALL_PART, SMALL_PARTS), n // ROWS_PER_PART)
+    rows = _materialize(_through(plain, splitting.with_weights(grown_on, "scale_pos")).select(KEY, LABEL, "weight", "features").repartition(parts, KEY),
+                        os.path.join(folder, "boosted_train"))
+    checked = _materialize(_through(plain, valid).select(KEY, LABEL, "features").repartition(parts, KEY), os.path.join(folder, "boosted_valid"))
     return Fitted(scaled, logistic, plain, *boosting.grow(rows, checked, os.path.join(folder, "growth")))
 
 

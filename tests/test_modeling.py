@@ -34,7 +34,7 @@ def rows(spark):
 
 def test_trees_grown_one_by_one_are_those_of_a_whole_fit(rows, tmp_path):
     tree = {"maxDepth": 3, "minInstancesPerNode": 20}
-    grown, best, aucs = boosting.grow(rows, rows, str(tmp_path), patience=12, max_trees=12, params=tree)
+    grown, best, aucs = boosting.grow(rows, rows, str(tmp_path), patience=12, max_trees=12, params=tree, row_share=1.0)
     whole = GBTClassifier(labelCol="TARGET", weightCol="weight", maxIter=best, stepSize=0.05, lossType="logistic", **tree).fit(rows)
     assert grown.getNumTrees == best and len(aucs) == 12
     scores = [[r["prob"] for r in modeling.probability(m.transform(rows)).orderBy("SK_ID_CURR").select("prob").collect()] for m in (grown, whole)]
