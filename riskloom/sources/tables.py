@@ -54,6 +54,22 @@ APPLICATION_DECLARED = {
 }
 
 
+# Types of the other columns when applications come as text: named columns, then endings and beginnings of names.
+TEXT_COLUMNS = ["FLAG_OWN_CAR", "FLAG_OWN_REALTY", "OCCUPATION_TYPE", "ORGANIZATION_TYPE", "WEEKDAY_APPR_PROCESS_START",
+                "HOUSETYPE_MODE", "WALLSMATERIAL_MODE", "EMERGENCYSTATE_MODE", "FONDKAPREMONT_MODE"]
+WHOLE_NUMBERS = ("FLAG_", "REGION_RATING_", "HOUR_", "REG_", "LIVE_")
+NUMBERS = ("AMT_", "DAYS_", "CNT_", "EXT_SOURCE_", "OWN_CAR_AGE", "REGION_POPULATION_", "OBS_", "DEF_")
+
+
+def application_type(column: str) -> T.DataType:
+    """The declared type of an application column; one that nothing is known of is text."""
+    if column in APPLICATION_DECLARED or column in TEXT_COLUMNS:
+        return APPLICATION_DECLARED.get(column, T.StringType())
+    if column.startswith(WHOLE_NUMBERS):
+        return T.LongType()
+    return T.DoubleType() if column.startswith(NUMBERS) or column.endswith(("_AVG", "_MODE", "_MEDI")) else T.StringType()
+
+
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
@@ -122,7 +138,9 @@ def enforce_schema(df: DataFrame, declared: dict, required: dict) -> DataFrame:
 def read_applications(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read an application table from ``path`` (Parquet or headed CSV) under the declared schema."""
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=True)
+        names = spark.read.csv(path, header=True).columns
+        schema = T.StructType([T.StructField(c, application_type(c)) for c in names])
+        df = spark.read.schema(schema).csv(path, header=True, mode="FAILFAST")
     else:
         df = spark.read.format(fmt).load(path)
     return enforce_schema(df, APPLICATION_DECLARED, APPLICATION_REQUIRED)

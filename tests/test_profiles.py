@@ -88,6 +88,11 @@ def test_csv_applications_keep_their_declared_types(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [(0, 1, None, 5.0, -9000, "007"), (1, 2, "M", None, None, "x")]
 
 
+def test_declared_types_are_those_of_the_stored_table(spark, base):
+    stored = tables.read_raw(spark, base, tables.APPLICATIONS).schema.fields
+    assert {f.name: f.dataType for f in stored} == {f.name: tables.application_type(f.name) for f in stored}
+
+
 SCORED = "SK_ID_CURR long, model string, split string, prob double, TARGET long"
 
 
