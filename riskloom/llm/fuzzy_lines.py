@@ -8,6 +8,7 @@ high enough. Linked lines form groups.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * ODD)
 MASKS, FACTORS = (SEEDS >> np.uint64(32)).astype(np.uint32), SEEDS.astype(np.uint32) | np.uint32(1)
 SMALL_BUCKET = 32
 CHUNK_BYTES = 1 << 16
+WORD = re.compile(rb"[0-9a-z\x80-\xff]")
 
 
 def normal_lines(text: str | None) -> list[bytes]:
@@ -47,7 +49,7 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
 
 
 def _read_lines(docs: DataFrame) -> DataFrame:
-    """(id, place, line, keys): each line of eight bytes or more by its hash, with band keys where a batch has it first."""
+    """(id, place, line, keys): each line by its hash, with band keys where a batch has it first and it has eight bytes or more."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -66,10 +68,10 @@ def _read_lines(docs: DataFrame) -> DataFrame:
 
             for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
                 for place, line in enumerate(normal_lines(text.as_py())):
-                    if len(line) < SIZE:
+                    if len(line) < SIZE and not WORD.search(line):
                         continue
                     h = xxhash.xxh3_64_intdigest(line) - (1 << 63)
-                    new = h not in seen
+                    new = len(line) >= SIZE and h not in seen
                     if new:
                         seen.add(h)
                         held.append(line)
@@ -165,12 +167,21 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "a_bytes", "b_bytes").mapInArrow(each, "a long, b long")
 
 
+def _merged(groups: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The groups (line, group) after those that the links (a, b) between lines join have become one."""
+    ends = [groups.select(F.col("line").alias(end), F.col("group").alias(f"{end}_group")) for end in "ab"]
+    between = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+    joined = connected_components(between, scratch)
+    return scratch.keep(groups.join(joined, F.col("group") == F.col("node"), "left").select("line", F.coalesce("component", "group").alias("group")), "groups")
+
+
 def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Find the lines that repeat an earlier line, exactly or nearly.
 
     Of each group of lines linked by a similarity of ``least`` or more, the first
     stays: that of the smallest doc_id, and there the first line. Lines of fewer
-    than eight bytes, such as blank lines and brackets, always stay. Returns doc_id,
+    than eight bytes are only compared for equality, and those without a letter or
+    digit, such as blank lines and brackets, always stay. Returns doc_id,
     n_lines, n_dropped and dropped (numbers of the lines to drop, from 0, ascending)
     for every document; null texts have no lines. Documents without a doc_id, and
     rows that repeat a doc_id with another text, are told apart by their texts; equal rows
@@ -187,18 +198,13 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     # First one pair for each line; of the others, only those that may still join two groups.
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    linked = scratch.keep(_similar(tried, bytes_of, least), "linked")
-    groups = connected_components(linked, scratch)
-    apart = pairs.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left") \
-        .where("coalesce(ga, a) <> coalesce(gb, b)").select("a", "b").exceptAll(tried)
-    groups = connected_components(linked.unionByName(_similar(apart, bytes_of, least)), scratch)
-    grouped = bytes_of.join(crowded, "line", "left_semi").join(groups, F.col("line") == F.col("node"), "left") \
-        .select("line", F.coalesce("component", "line").alias("group"), "bytes")
-    rest = _similar(_rare_pairs(grouped, least, scratch), bytes_of, least)
-    groups = connected_components(groups.toDF("a", "b").unionByName(rest), scratch)
-
-    placed = lines.select("id", "place", "line").join(groups, F.col("line") == F.col("node"), "left") \
-        .select("id", "place", F.coalesce("component", "line").alias("group"))
+    groups = _merged(bytes_of.select("line", F.col("line").alias("group")), _similar(tried, bytes_of, least), scratch)
+    apart = pairs.join(groups.toDF("a", "ga"), "a").join(groups.toDF("b", "gb"), "b").where("ga <> gb").select("a", "b").join(tried, ["a", "b"], "left_anti")
+    groups = _merged(groups, _similar(apart, bytes_of, least), scratch)
+    grouped = bytes_of.join(crowded, "line", "left_semi").join(groups, "line").select("line", "group", "bytes")
+    groups = _merged(groups, _similar(_rare_pairs(grouped, least, scratch), bytes_of, least), scratch)
+
+    placed = lines.select("id", "place", "line").join(groups, "line", "left").select("id", "place", F.coalesce("group", "line").alias("group"))
     first = placed.groupBy("group").agg(F.min(F.struct("id", "place")).alias("first"))
     dropped = placed.join(first, "group").where("struct(id, place) <> first").groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("dropped"))
     counts = texts.select("doc_id", "id", F.when(F.col("text").isNull(), 0).otherwise(F.regexp_count("text", F.lit("\n")) + 1).alias("n_lines"))
