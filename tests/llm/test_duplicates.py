@@ -86,8 +86,11 @@ def test_repeated_bytes_match_brute_force(docs, monkeypatch, together):
 
 
 def test_similar_lines_match_brute_force(docs):
-    lines = [(r["doc_id"], i, x) for r in docs.orderBy("doc_id").collect() for i, x in enumerate(fuzzy_lines.normal_lines(r["text"])) if len(x) >= 8]
-    sets = [set(grams(x).tolist()) for *_, x in lines]
+    short = docs.sparkSession.createDataFrame(rows(["les.\n}\n Les. \n\n42", "}\n42\n--\n--"], 200), SCHEMA)
+    docs = docs.unionByName(short)
+    lines = [(r["doc_id"], i, x) for r in docs.orderBy("doc_id").collect() for i, x in enumerate(fuzzy_lines.normal_lines(r["text"]))
+             if any(c.isalnum() for c in x.decode())]
+    sets = [set(grams(x).tolist()) or {x} for *_, x in lines]
     group = components(range(len(lines)), lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
     want = {(lines[i][0], lines[i][1]) for i, g in group.items() if i != g}
     got = {(r["doc_id"], i) for r in fuzzy_lines.similar_lines(docs).collect() for i in r["dropped"]}
@@ -152,3 +155,44 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     leaks = decontamination.find_leaks(docs.select("doc_id", "text").unionByName(made), items)
     assert sorted((r["doc_id"], r["item_id"]) for r in leaks.collect()) == [(1000, 5), (1001, 5)]
     assert leaks.where(F.col("doc_id") == 1001).first()["edits"] == 2
+
+
+def fewest_edits(passage, text):
+    """The fewest edits that turn the passage into any piece of the text."""
+    row = list(range(len(passage) + 1))
+    best = row[-1]
+    for c in text:
+        last, row[0] = row[0], 0
+        for i, p in enumerate(passage, 1):
+            last, row[i] = row[i], min(row[i] + 1, row[i - 1] + 1, last + (p != c))
+        best = min(best, row[-1])
+    return best
+
+
+@pytest.mark.parametrize("piece", [1_000_000, 90])
+def test_leaks_match_edit_distances_of_short_and_accented_passages(monkeypatch, piece):
+    monkeypatch.setattr(decontamination, "PIECE", piece)
+    rng = random.Random(9)
+    letters = "abdeilmnorstu éàüñ"
+    passages = ["".join(rng.choice(letters) for _ in range(n)).strip().ljust(n, "x") for n in (8, 9, 10, 14, 19, 20, 22, 30, 31, 45, 60, 75, 120)]
+    indexes = decontamination.index_passages(list(range(len(passages))), passages)
+    found = 0
+    for _ in range(250):
+        item = rng.randrange(len(passages))
+        copy = list(passages[item])
+        for _ in range(rng.randint(0, len(copy) // 10 + 1)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], ["q"], [copy[at], "z"]])
+        text = " ".join(f"{words(rng, 12)} {''.join(copy)} {words(rng, 12)}".upper().lower().split())
+        want = {i: d for i, p in enumerate(map(str.split, passages)) if (d := fewest_edits(" ".join(p), text)) <= len(" ".join(p)) // 10}
+        got = {index.ids[i]: edits for index in indexes for i, (edits, _) in index.find(decontamination.normal_characters(text)).items()}
+        assert got == want
+        found += len(want)
+    assert found > 100
+
+
+def test_rows_without_an_id_are_decontaminated_by_their_text(spark):
+    passage = "Seven grey herons stood along the canal while the mill wheel turned."
+    docs = spark.createDataFrame([(None, f"x {passage}", 1), (None, "clean", 2), (3, None, 3), (4, passage, 4), (4, "another text", 5)], "doc_id long, text string, n long")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert sorted(r["n"] for r in decontamination.keep_clean(docs, items).collect()) == [2, 3, 5]
