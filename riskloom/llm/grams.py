@@ -17,8 +17,3 @@ def mixed(x: np.ndarray) -> np.ndarray:
     """Hashes of 64-bit integers."""
     x = (x ^ (x >> np.uint64(29))) * ODDER
     return x ^ (x >> np.uint64(32))
-
-
-def normal(text: str | None) -> bytes:
-    """UTF-8 with A-Z in lower case and one space for each run of white space."""
-    return b" ".join((text or "").encode("utf-8", "replace").lower().split())
