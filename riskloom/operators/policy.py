@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import BATCH_TIER_CUTS, decision, is_missing, risk_tier
+from riskloom.functions.columns import BATCH_TIER_CUTS, decision, risk_tier
 from riskloom.operators.metrics import GROUPS, PROB
 from riskloom.sources.tables import LABEL
 
@@ -206,7 +206,3 @@ def decision_distribution(scored_rows: DataFrame, prob: str = PROB, per: str = "
         ).alias("_d"),
     ).select(per, "_d.dimension", "_d.value")
     return long.groupBy(per, "dimension", "value").agg(F.count(F.lit(1)).alias("n"))
-
-
-def valid_probability(prob: str = PROB):
-    return ~is_missing(prob)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.metrics import PROB, curve_summary
@@ -48,7 +48,7 @@ def gain_intervals(scored: DataFrame, baseline: str = "logit_v1", draws: int = D
         F.max("n").alias("n"), *[(100 * (F.max(F.when(F.col("side") == "new", F.col(m))) - F.max(F.when(F.col("side") == "old", F.col(m))))).alias(m)
                                  for m in ("auc", "ks")])
 
-    def cell(score: str) -> F.Column:
+    def cell(score: str) -> Column:
         return F.least(F.greatest(F.floor(F.col(score) * GRID), F.lit(0)), F.lit(GRID)).cast("int").alias(score)
 
     # At most two million cells for a model, whatever the number of applicants.
