@@ -27,7 +27,7 @@ SEEDS = mixed(np.arange(1, FUNCTIONS + 1, dtype=np.uint64) * ODD)
 PLACE_BITS = 24
 GAP = 12
 MARGIN = 100
-MANY = 8
+SIDE = 11
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -92,23 +92,22 @@ def shared_starts(places: np.ndarray, before: np.ndarray, after: np.ndarray, lea
     return np.flatnonzero(steps.cumsum()[:n] >= FUNCTIONS)
 
 
-def pair_copies(rows: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pair the windows (signature, doc_id, place, before, after) of one lot whose signature more than ``MANY`` of them share.
+def settle_shared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tell which windows (signature, doc_id, place, before, after) of one lot another document of the lot shares.
 
-    The first of them stays, to meet the windows of other lots. The others are paired
-    with it and get a signature of their own, so that a passage with very many copies
-    spreads over all tasks. Returns the rows, the first window of each one's
-    signature, and which rows are paired with it.
+    Of those, the ones of the first and the last document keep their signature, to
+    meet the windows of other lots. The others need no more company and get one of
+    their own, so that a passage with very many copies spreads over all tasks.
     """
-    rows = rows[np.lexsort((rows[:, 2], rows[:, 1], rows[:, 0]))]
-    begins = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
-    times = np.diff(np.append(begins, len(rows)))
-    first = rows[np.repeat(begins, times)]
-    common = np.minimum(rows[:, 3], first[:, 3]) + np.minimum(rows[:, 4], first[:, 4]) + 1
-    paired = (np.repeat(times, times) > MANY) & (rows[:, 1] != first[:, 1]) & (common >= overlap)
-    own = (rows[:, 0] + rows[:, 1] * 1_000_003 + rows[:, 2])[paired]
-    rows[paired, 0] = mixed(own.view(np.uint64) * ODD).view(np.int64)
-    return rows, first, paired
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    begins = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))[:len(rows)]
+    ends = np.append(begins, len(rows))[1:] - 1
+    shared = np.repeat(rows[begins, 1] != rows[ends, 1], ends - begins + 1)
+    settled = shared.copy()
+    settled[begins] = settled[ends] = False
+    own = (rows[:, 0] + rows[:, 1] * 1_000_003 + rows[:, 2])[settled]
+    rows[settled, 0] = mixed(own.view(np.uint64) * ODD).view(np.int64)
+    return rows, shared
 
 
 def run_starts(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,17 +169,18 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
 
     Every document is compared with the first one, by doc_id, that has the same stretch
     of ``words`` words, for all its stretches, so no exact copy is missed. For near
-    copies, of all documents whose windows meet, each is compared with the first, or
-    with the first among those read together; near copies of a later one only are not
-    searched for. So the pairs grow with the documents and not with the square of a
-    passage's copies, and a passage that is common to thousands of documents is
-    reported once for each of them. Returns one row per passage: doc_id,
+    copies, each window that other documents share is tied to the first document with
+    the same ``SIDE`` shingles before its place, and to the first with the same ones
+    after it. A near copy has several such places, and an earlier text that is merely
+    similar differs around some of them. So the pairs grow with the documents and not
+    with the square of a passage's copies, and a passage that is common to thousands
+    of documents is reported for each of them. Returns one row per passage: doc_id,
     first_word, n_words, match_doc_id, match_first_word, match_n_words and
     similarity (Jaccard, of five-word shingles). Documents without a doc_id, with
-    short texts or without text give no rows. Repeated rows count once.
+    short texts or without text give no rows. Repeated rows count once. Of documents
+    that tie for a passage, the smallest doc_id is the first. Texts may be of any length.
     """
     least = words - SHINGLE + 1
-    overlap = int(least * similarity)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,21 +191,27 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
                     row = shingles(split_words(text.as_py()))
                     for seed in SEEDS:
                         rows += [(s, doc, p, p - a, b - p) for s, a, p, b in compact_windows(row, least, seed)]
-                made, first, paired = pair_copies(np.array(rows, np.int64).reshape(-1, 5), overlap)
-                found = pa.StructArray.from_arrays([pa.array(first[:, 1]), pa.array(first[:, 2])], names=["doc_id", "place"], mask=pa.array(~paired))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, made.T), found], names=["signature", "doc_id", "place", "before", "after", "found"])
+                made, shared = settle_shared(np.array(rows, np.int64).reshape(-1, 5))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, made.T), pa.array(shared)], names=["signature", "doc_id", "place", "before", "after", "shared"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The stretches of each document that others may have too, each where it stands first."""
+        """The stretches of each document that others may have too, and those beside its shared places, each with its first and last place."""
         for batch in batches:
             listed = batch.column(2)
             ends = listed.value_lengths().to_numpy().cumsum()
             fields = [np.split(c.to_numpy(), ends[:-1]) for c in listed.flatten().flatten()]
             for doc, text, *windows in zip(batch.column(0).to_pylist(), batch.column(1), *fields):
-                hashes = stretch_hashes(shingles(split_words(text.as_py())), least)
-                starts = shared_starts(*windows, least, len(hashes))
-                made, first = np.unique(hashes[starts].view(np.int64), return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(made), pa.array(np.full(len(made), doc)), pa.array(starts[first])], names=["stretch", "doc_id", "place"])
+                row = shingles(split_words(text.as_py()))
+                hashes, beside = stretch_hashes(row, least), stretch_hashes(row, SIDE)
+                starts, sides = shared_starts(*windows, least, len(hashes)), np.append(windows[0], windows[0] - SIDE + 1)
+                sides = sides[(sides >= 0) & (sides < len(beside))]
+                made, places = np.append(hashes[starts], beside[sides]).view(np.int64), np.append(starts, sides).astype(np.int32)
+                order = made.argsort()
+                made, places = made[order], places[order]
+                first = np.flatnonzero(np.append(True, made[1:] != made[:-1]))[:len(made)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(made[first]), pa.array(np.full(len(first), doc)), pa.array(np.minimum.reduceat(places, first)), pa.array(np.maximum.reduceat(places, first))],
+                    names=["stretch", "doc_id", "place", "last"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The piece of each later document that may be in the earlier one."""
@@ -230,23 +236,16 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, kinds)], names=names)
 
     names = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "match_n_words", "similarity"]
-    windows = texts.mapInArrow(read, "signature long, doc_id long, place long, before long, after long, found struct<doc_id:long,place:long>")
-    scratch, alike = Scratch(docs.sparkSession, "passages"), Window.partitionBy("signature").orderBy("doc_id", "place")
-    met = scratch.keep(
-        windows.withColumn("first", F.first(F.struct("doc_id", "place", "before", "after")).over(alike)).withColumn("more", F.lead("doc_id").over(alike).isNotNull())
-        .withColumn("met", F.when(
-            F.expr(f"first.doc_id <> doc_id AND least(before, first.before) + least(after, first.after) + 1 >= {overlap}"),
-            F.struct("first.doc_id", "first.place")))
-        .where("found IS NOT NULL OR more OR first.doc_id <> doc_id OR first.place <> place")
-        .select("doc_id", "place", "before", "after", F.coalesce("found", "met").alias("found")), "windows")
-    shared = met.groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after")).alias("windows"))  # fewer than its words
-    exact = scratch.keep(texts.join(shared, "doc_id").select("doc_id", "text", "windows").mapInArrow(stretches, "stretch long, doc_id long, place long"), "stretches")
-    firsts = exact.groupBy("stretch").agg(F.min(F.struct("doc_id", "place")).alias("found"), F.max("doc_id").alias("last")).where("found.doc_id <> last")
-    copies = exact.join(firsts, "stretch").where("found.doc_id <> doc_id").select("doc_id", "place", "found")
+    windows = texts.mapInArrow(read, "signature long, doc_id long, place long, before long, after long, shared boolean")
+    scratch, alike = Scratch(docs.sparkSession, "passages"), Window.partitionBy("signature")
+    shared = windows.withColumn("differ", F.min("doc_id").over(alike) != F.max("doc_id").over(alike)).where("shared OR differ") \
+        .groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after")).alias("windows"))  # fewer than its words
+    parts = scratch.keep(texts.join(shared, "doc_id").select("doc_id", "text", "windows").mapInArrow(stretches, "stretch long, doc_id long, place int, last int"), "stretches")
+    firsts = parts.groupBy("stretch").agg(F.min(F.struct("doc_id", "place")).alias("found"), F.max("doc_id").alias("end")).where("found.doc_id <> end").drop("end")
     pairs = scratch.keep(
-        met.where("found IS NOT NULL").select("doc_id", "place", "found").unionByName(copies)
+        parts.join(firsts, "stretch").where("found.doc_id <> doc_id")
         .groupBy(F.col("doc_id").alias("b"), F.col("found.doc_id").alias("a")).agg(
-            F.min("place").alias("low"), F.max("place").alias("high"), F.min("found.place").alias("a_low"), F.max("found.place").alias("a_high")), "pairs")
+            F.min("place").alias("low"), F.max("last").alias("high"), F.min("found.place").alias("a_low"), F.max("found.place").alias("a_high")), "pairs")
     listed = pairs.groupBy(F.col("b").alias("doc_id")).agg(F.collect_list(F.struct("a", "low", "high", "a_low", "a_high")).alias("found"))  # fewer than its windows
     pieces = texts.join(listed, "doc_id").select("doc_id", "text", "found") \
         .mapInArrow(cut, "a long, a_low long, a_high long, b long, b_low long, piece binary")

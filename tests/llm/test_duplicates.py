@@ -139,6 +139,28 @@ def test_an_exact_copy_is_found_behind_an_earlier_text_that_is_only_similar(spar
     assert {tuple(r)[:6] for r in got} == {(200 + i, 40, 60, 100 + i, 40, 60) for i in range(60)}
 
 
+def test_near_copies_are_found_behind_an_earlier_text_that_is_only_similar(spark):
+    rng, made = random.Random(3), []
+    for i in range(200):
+        passage = [f"p{i}x{j}" for j in range(60)]
+        places = rng.sample(range(5, 55), 3)
+        similar, edited = list(passage), list(passage)
+        similar[places[0]], similar[places[1]], edited[places[2]] = "other", "words", "edited"
+        for k, p in enumerate((similar, passage, edited)):
+            made.append((1000 * k + i, " ".join([f"a{i}x{k}x{j}" for j in range(40)] + p + [f"z{i}x{k}x{j}" for j in range(40)])))
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    got = sorted(map(tuple, passages.repeated_passages(docs.repartition(4)).collect()))
+    assert sum(r[0] >= 2000 and r[3] == r[0] - 1000 for r in got) >= 0.95 * 200
+    assert got == sorted(map(tuple, passages.repeated_passages(docs.repartition(1)).collect()))
+
+
+def test_every_copy_within_a_document_is_reported(spark):
+    common = [f"word{i}" for i in range(60)]
+    made = [(1, " ".join(common)), (2, " ".join([*common, *(f"own{i}" for i in range(500)), *common]))]
+    got = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:3] for r in got) == [(2, 0, 60), (2, 560, 60)]
+
+
 def test_a_passage_is_found_whose_opening_words_also_occur_before_it():
     passage = [b"p%d" % i for i in range(50)]
     earlier = passages.shingles([*passage[:7], *(b"m%d" % i for i in range(48)), *passage, b"end"])
