@@ -77,12 +77,12 @@ def compact_windows(row: np.ndarray, least: int, seed: np.uint64) -> list[tuple[
     return windows
 
 
-def stretch_hashes(row: np.ndarray, least: int) -> np.ndarray:
-    """Hashes of every stretch of ``least`` shingles; equal stretches have equal ones, wherever they stand."""
+def stretch_hashes(row: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``row`` between the given bounds; equal stretches have equal ones, wherever they stand."""
     powers = np.cumprod(np.full(len(row), ODD))
-    back = np.cumprod(np.full(len(row), pow(int(ODD), -1, 1 << 64), np.uint64))
+    back = np.cumprod(np.full(len(row) + 1, pow(int(ODD), -1, 1 << 64), np.uint64))
     sums = np.append(np.uint64(0), (row * powers).cumsum())
-    return mixed((sums[least:] - sums[:-least]) * back[:max(0, len(row) - least + 1)])
+    return mixed((sums[ends] - sums[begins]) * back[begins])
 
 
 def shared_starts(places: np.ndarray, before: np.ndarray, after: np.ndarray, least: int, n: int) -> np.ndarray:
@@ -92,22 +92,23 @@ def shared_starts(places: np.ndarray, before: np.ndarray, after: np.ndarray, lea
     return np.flatnonzero(steps.cumsum()[:n] >= FUNCTIONS)
 
 
-def settle_shared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tell which windows (signature, doc_id, place, before, after) of one lot another document of the lot shares.
+def settle_shared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tell which windows (signature, content, doc_id, place, before, after) of one lot another document of the lot shares.
 
-    Of those, the ones of the first and the last document keep their signature, to
-    meet the windows of other lots. The others need no more company and get one of
+    Of windows with equal content, those of the first document keep their signature,
+    to meet the windows of other lots. The others are settled and get a signature of
     their own, so that a passage with very many copies spreads over all tasks.
+    Returns the rows, which are shared, and which are settled.
     """
-    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-    begins = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))[:len(rows)]
-    ends = np.append(begins, len(rows))[1:] - 1
-    shared = np.repeat(rows[begins, 1] != rows[ends, 1], ends - begins + 1)
-    settled = shared.copy()
-    settled[begins] = settled[ends] = False
-    own = (rows[:, 0] + rows[:, 1] * 1_000_003 + rows[:, 2])[settled]
+    rows = rows[np.lexsort((rows[:, 2], rows[:, 1], rows[:, 0]))]
+    differ = rows[1:, :2] != rows[:-1, :2]
+    bounds = [np.flatnonzero(np.append(True, d))[:len(rows)] for d in (differ[:, 0], differ.any(axis=1))]
+    times = [np.diff(np.append(b, len(rows))) for b in bounds]
+    shared = np.repeat(np.minimum.reduceat(rows[:, 2], bounds[0]) != np.maximum.reduceat(rows[:, 2], bounds[0]), times[0])
+    settled = np.repeat(rows[bounds[1], 2], times[1]) != rows[:, 2]
+    own = (rows[:, 0] + rows[:, 2] * 1_000_003 + rows[:, 3])[settled]
     rows[settled, 0] = mixed(own.view(np.uint64) * ODD).view(np.int64)
-    return rows, shared
+    return rows, shared, settled
 
 
 def run_starts(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +134,8 @@ def common_passages(x: np.ndarray, y: np.ndarray, least: int, similarity: float)
     are joined over small gaps as long as the joined passages stay similar. Of the
     copies of a passage in ``x``, the first one is returned.
     """
+    if np.array_equal(x, y):
+        return [(0, len(y), 0, len(x), 1.0)] if len(y) >= least else []
     _, numbers = np.unique(np.concatenate([x, y]), return_inverse=True)
     p, q = numbers[:len(x)], numbers[len(x):]
     starts, places = run_starts(p, q)
@@ -167,9 +170,10 @@ def common_passages(x: np.ndarray, y: np.ndarray, least: int, similarity: float)
 def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Find passages of at least ``words`` words that an earlier document has too, exactly or nearly.
 
-    Every document is compared with the first one, by doc_id, that has the same stretch
-    of ``words`` words, for all its stretches, so no exact copy is missed. For near
-    copies, each window that other documents share is tied to the first document with
+    Windows of equal content are tied to the first document, by doc_id, that has them.
+    Only that one's are taken apart, where other contents share their signature: each
+    stretch of ``words`` words is tied to the first document that has it, so no exact
+    copy is missed. For near copies, each window that other documents share is tied to the first document with
     the same ``SIDE`` shingles before its place, and to the first with the same ones
     after it. A near copy has several such places, and an earlier text that is merely
     similar differs around some of them. So the pairs grow with the documents and not
@@ -186,31 +190,43 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                rows = []
+                rows = [np.zeros((0, 6), np.int64)]
                 for doc, text in zip(batch.column(0).slice(at, 500).to_pylist(), batch.column(1).slice(at, 500)):
                     row = shingles(split_words(text.as_py()))
-                    for seed in SEEDS:
-                        rows += [(s, doc, p, p - a, b - p) for s, a, p, b in compact_windows(row, least, seed)]
-                made, shared = settle_shared(np.array(rows, np.int64).reshape(-1, 5))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, made.T), pa.array(shared)], names=["signature", "doc_id", "place", "before", "after", "shared"])
+                    found = [compact_windows(row, least, seed) for seed in SEEDS]
+                    if found[0]:
+                        signature, low, place, high = np.array(sum(found, []), np.int64).T
+                        content, n = np.zeros(len(low), np.int64), len(found[0])  # one function is enough for exact copies
+                        content[:n] = stretch_hashes(row, low[:n], high[:n] + 1).view(np.int64) | 1
+                        rows.append(np.column_stack([signature, content, np.full(len(low), doc), place, place - low, high - place]))
+                made, shared, settled = settle_shared(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(made.T, [pa.int64()] * 3 + [pa.int32()] * 3)), pa.array(shared), pa.array(settled)],
+                                                 names=["signature", "content", "doc_id", "place", "before", "after", "shared", "settled"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The stretches of each document that others may have too, and those beside its shared places, each with its first and last place."""
+        """What each document may share with others, with first and last place: windows, stretches of some, and the shingles beside all shared places."""
         for batch in batches:
             listed = batch.column(2)
             ends = listed.value_lengths().to_numpy().cumsum()
-            fields = [np.split(c.to_numpy(), ends[:-1]) for c in listed.flatten().flatten()]
-            for doc, text, *windows in zip(batch.column(0).to_pylist(), batch.column(1), *fields):
+            fields = [np.split(c.to_numpy(zero_copy_only=False), ends[:-1]) for c in listed.flatten().flatten()]
+            for doc, text, place, before, after, whole, apart in zip(batch.column(0).to_pylist(), batch.column(1), *fields):
                 row = shingles(split_words(text.as_py()))
-                hashes, beside = stretch_hashes(row, least), stretch_hashes(row, SIDE)
-                starts, sides = shared_starts(*windows, least, len(hashes)), np.append(windows[0], windows[0] - SIDE + 1)
-                sides = sides[(sides >= 0) & (sides < len(beside))]
-                made, places = np.append(hashes[starts], beside[sides]).view(np.int64), np.append(starts, sides).astype(np.int32)
+                n = max(0, len(row) - least + 1)
+                low, high = place - before, place + after + 1
+                open_ = np.subtract(*(np.bincount(np.clip(at[apart], 0, len(row)), minlength=len(row) + 1) for at in (low, high - least + 1)))
+                starts = shared_starts(place, before, after, least, n)
+                starts = starts[open_.cumsum()[starts] > 0]
+                sides = np.append(place, place - SIDE + 1)
+                begins = np.concatenate([low[whole], starts, sides])
+                past = np.concatenate([high[whole], starts + least, sides + SIDE])
+                inside = (begins >= 0) & (past <= len(row))
+                begins, past = begins[inside], past[inside]
+                made = stretch_hashes(row, begins, past).view(np.int64)
                 order = made.argsort()
-                made, places = made[order], places[order]
+                made, begins, past = made[order], begins[order].astype(np.int32), past[order].astype(np.int32)
                 first = np.flatnonzero(np.append(True, made[1:] != made[:-1]))[:len(made)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(made[first]), pa.array(np.full(len(first), doc)), pa.array(np.minimum.reduceat(places, first)), pa.array(np.maximum.reduceat(places, first))],
+                    [pa.array(made[first]), pa.array(np.full(len(first), doc)), pa.array(np.minimum.reduceat(begins, first)), pa.array(np.maximum.reduceat(past, first))],
                     names=["stretch", "doc_id", "place", "last"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,16 +252,18 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, kinds)], names=names)
 
     names = ["doc_id", "first_word", "n_words", "match_doc_id", "match_first_word", "match_n_words", "similarity"]
-    windows = texts.mapInArrow(read, "signature long, doc_id long, place long, before long, after long, shared boolean")
-    scratch, alike = Scratch(docs.sparkSession, "passages"), Window.partitionBy("signature")
-    shared = windows.withColumn("differ", F.min("doc_id").over(alike) != F.max("doc_id").over(alike)).where("shared OR differ") \
-        .groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after")).alias("windows"))  # fewer than its words
+    windows = texts.mapInArrow(read, "signature long, content long, doc_id long, place int, before int, after int, shared boolean, settled boolean")
+    scratch, alike, equal = Scratch(docs.sparkSession, "passages"), Window.partitionBy("signature"), Window.partitionBy("signature", "content")
+    shared = windows.withColumn("first", F.min("doc_id").over(equal)) \
+        .withColumn("others", F.min("doc_id").over(alike) != F.max("doc_id").over(alike)).withColumn("contents", F.min("content").over(alike) != F.max("content").over(alike)) \
+        .where("shared OR others").withColumn("whole", F.expr("content <> 0")).withColumn("apart", F.expr("contents AND NOT settled AND doc_id = first")) \
+        .groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after", "whole", "apart")).alias("windows"))  # fewer than its words
     parts = scratch.keep(texts.join(shared, "doc_id").select("doc_id", "text", "windows").mapInArrow(stretches, "stretch long, doc_id long, place int, last int"), "stretches")
-    firsts = parts.groupBy("stretch").agg(F.min(F.struct("doc_id", "place")).alias("found"), F.max("doc_id").alias("end")).where("found.doc_id <> end").drop("end")
+    firsts = parts.groupBy("stretch").agg(F.min(F.struct("doc_id", "place", "last")).alias("found"), F.max("doc_id").alias("end")).where("found.doc_id <> end").drop("end")
     pairs = scratch.keep(
         parts.join(firsts, "stretch").where("found.doc_id <> doc_id")
         .groupBy(F.col("doc_id").alias("b"), F.col("found.doc_id").alias("a")).agg(
-            F.min("place").alias("low"), F.max("last").alias("high"), F.min("found.place").alias("a_low"), F.max("found.place").alias("a_high")), "pairs")
+            F.min("place").alias("low"), F.max("last").alias("high"), F.min("found.place").alias("a_low"), F.max("found.last").alias("a_high")), "pairs")
     listed = pairs.groupBy(F.col("b").alias("doc_id")).agg(F.collect_list(F.struct("a", "low", "high", "a_low", "a_high")).alias("found"))  # fewer than its windows
     pieces = texts.join(listed, "doc_id").select("doc_id", "text", "found") \
         .mapInArrow(cut, "a long, a_low long, a_high long, b long, b_low long, piece binary")
