@@ -50,3 +50,18 @@ def test_growth_stops_when_patience_is_over(rows, tmp_path):
     assert [i for i, _ in aucs] == list(range(1, len(aucs) + 1))
     assert best == values.index(max(values)) + 1 and (len(aucs) == best + 3 or len(aucs) == 40)
     assert boosting.early_stopping([(1, 0.5), (2, 0.7), (3, 0.7), (4, 0.6), (5, 0.9)], patience=2) == (2, 4)
+
+
+def test_a_tree_takes_one_job_for_each_of_its_levels(spark, rows, tmp_path):
+    jobs = []
+    for trees in (2, 8):
+        spark.sparkContext.setJobGroup(f"{trees} trees", "growth")
+        boosting.grow(rows, rows, str(tmp_path / str(trees)), patience=trees, max_trees=trees, params={"maxDepth": 3})
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{trees} trees")))
+    assert jobs[1] - jobs[0] <= 6 * 3
+
+
+def test_trees_do_not_depend_on_how_the_rows_are_cut(rows, tmp_path):
+    params = {"maxDepth": 4, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.5"}
+    grown = [boosting.grow(rows.repartition(n), rows, str(tmp_path / str(n)), patience=12, max_trees=12, params=params) for n in (1, 7)]
+    assert grown[0][2] == grown[1][2] and grown[0][0].toDebugString.split("\n")[1:] == grown[1][0].toDebugString.split("\n")[1:]
