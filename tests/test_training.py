@@ -43,6 +43,12 @@ def test_boosted_trees_keep_up_with_the_baseline(spark, base):
     assert growth["valid_auc"].max() == pytest.approx(boosted["auc_test"])
 
 
+def test_the_regression_passes_over_written_vectors_in_few_parts(spark, base):
+    n = training.fit_logistic(spark, base).first()["n_train"]
+    written = spark.read.parquet(os.path.join(training.train_models(spark, base), "logistic_train"))
+    assert written.count() == n and len(written.inputFiles()) <= 1 + n // training.ROWS_PER_SMALL_PART
+
+
 def test_aligned_features_are_those_the_model_sees(spark, base):
     root = training.train_models(spark, base)
     names = training.feature_names(spark, root)
