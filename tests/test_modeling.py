@@ -65,3 +65,16 @@ def test_trees_do_not_depend_on_how_the_rows_are_cut(rows, tmp_path):
     params = {"maxDepth": 4, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.5"}
     grown = [boosting.grow(rows.repartition(n), rows, str(tmp_path / str(n)), patience=12, max_trees=12, params=params) for n in (1, 7)]
     assert grown[0][2] == grown[1][2] and grown[0][0].toDebugString.split("\n")[1:] == grown[1][0].toDebugString.split("\n")[1:]
+
+
+def test_rows_are_counted_by_bin_for_flags_and_numbers():
+    rng, bins = np.random.default_rng(5), np.array([2, 1, 7, 2, 32])
+    codes = np.stack([rng.integers(0, b, 9000) for b in bins]).astype(np.uint8)
+    rows = np.flatnonzero(rng.random(9000) < 0.8)
+    slot, weight, target = rng.integers(0, 3, len(rows)), rng.integers(1, 9, len(rows)) / 4, rng.integers(-9, 9, len(rows)) / 4
+    want = np.zeros((3, len(bins), 3, boosting.BINS))
+    for i in range(len(bins)):
+        for k, v in enumerate((weight, target, 1)):
+            np.add.at(want[:, i, k], (slot, codes[i, rows]), v)
+    got = boosting._padded(boosting._histograms(codes, rows, slot, 3, weight, target, bins), bins)
+    assert np.array_equal(got, want)
