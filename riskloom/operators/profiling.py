@@ -114,7 +114,7 @@ def class_histogram(df: DataFrame, cols: list[str] = HISTOGRAM_COLUMNS, label: s
                             for c in present])).alias("_kv"),
     ).select("_kv.column", label, "_kv.value").where(F.col("value").isNotNull() & ~F.isnan("value"))
     p = exact_quantiles(long, ["column", label], "value", [trim]).select("column", label, F.col("quantile").alias("_p"))
-    kept = long.join(p, on=["column", label], how="inner").where(F.col("value") <= F.col("_p")).drop("_p")
+    kept = long.join(F.broadcast(p), on=["column", label], how="inner").where(F.col("value") <= F.col("_p")).drop("_p")
     return equal_width_histogram(kept, ["column", label], "value", bins)
 
 
