@@ -22,7 +22,8 @@ def unpivot(df: DataFrame, cols: list[str], keep: list[str], name: str, kind: st
 def tenths(df: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., edges): edge k is the smallest value that at least k tenths of the present values don't exceed."""
     counts = df.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
-    cum = running_totals(counts, keys, "value", ["n"], descending=False).join(counts.groupBy(*keys).agg(F.sum("n").alias("total")), keys)
+    cum = running_totals(counts, keys, "value", ["n"], descending=False).join(
+        F.broadcast(counts.groupBy(*keys).agg(F.sum("n").alias("total"))), keys)
     edges = [F.min(F.when(F.col("cum_n") * PARTS >= F.col("total") * k, F.col("value"))) for k in range(1, PARTS)]
     return cum.groupBy(*keys).agg(F.array(*edges).alias("edges"))
 
@@ -43,7 +44,7 @@ def stability_index(train: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     edges = tenths(train, keys)
 
     def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.join(edges, keys, "left").groupBy(*keys, bin_of(F.col("value")).alias("bin")).agg(F.count(F.lit(1)).alias(name))
+        return df.join(F.broadcast(edges), keys, "left").groupBy(*keys, bin_of(F.col("value")).alias("bin")).agg(F.count(F.lit(1)).alias(name))
 
     both = counts(train, "t").join(counts(batch, "b"), [*keys, "bin"], "full").fillna(0, ["t", "b"])
     sizes = both.groupBy(*keys).agg(F.sum("t").alias("n_train"), F.sum("b").alias("n_batch")).where("n_train > 0 AND n_batch > 0")
@@ -71,7 +72,7 @@ def information_value(df: DataFrame, label: str) -> DataFrame:
     numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != label]
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != label]
     long = unpivot(df, numbers, [label], "feature")
-    binned = long.join(tenths(long, ["feature"]), "feature", "left").select(
+    binned = long.join(F.broadcast(tenths(long, ["feature"])), "feature", "left").select(
         "feature", label, F.when(F.col("value").isNotNull(), bin_of(F.col("value")).cast("string")).alias("bin"))
     if texts:
         binned = binned.unionByName(unpivot(df, texts, [label], "feature", "STRING").withColumnRenamed("value", "bin"))

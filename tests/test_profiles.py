@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.operators import features, metrics, profiling
+from riskloom.operators import binning, features, metrics, profiling
 from riskloom.operators.requests import parse_requests, reason_codes, request_features
 from riskloom.plans import applicants, portfolio, profiles, training
 from riskloom.sources import tables
@@ -157,3 +157,16 @@ def test_reports_on_the_fitted_models(spark, base):
     assert ((top["coefficient"] > 0) == (top["direction"] == "raises risk")).all()
     used = training.feature_importance(spark, base).toPandas().sort_values("rank")
     assert used["splits"].is_monotonic_decreasing and used["gain"].between(0, 1).all() and used["feature"].is_unique
+
+
+@pytest.mark.parametrize("report", [
+    lambda df: metrics.equal_width_histogram(df, ["kind"], "x", 4), lambda df: profiling.class_histogram(df, ["x"]),
+    lambda df: binning.information_value(df, "TARGET")])
+def test_rows_of_a_large_group_are_not_gathered_to_meet_its_bounds(spark, small, report):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = report(small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
