@@ -1,6 +1,8 @@
 """Standardization statistics against numpy on built rows with odd values."""
 
 import math
+import threading
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import boosting, modeling
 from riskloom.operators.metrics import curve_summary
+from riskloom.plans import training
 
 
 def test_population_stats_match_numpy(spark):
@@ -78,3 +81,12 @@ def test_rows_are_counted_by_bin_for_flags_and_numbers():
             np.add.at(want[:, i, k], (slot, codes[i, rows]), v)
     got = boosting._padded(boosting._histograms(codes, rows, slot, 3, weight, target, bins), bins)
     assert np.array_equal(got, want)
+
+
+def test_both_models_are_fitted_at_the_same_time(rows, tmp_path, monkeypatch):
+    meeting = threading.Barrier(2, timeout=60)  # breaks if one fit waits for the end of the other
+    monkeypatch.setattr(modeling, "logistic", lambda n: SimpleNamespace(fit=lambda df: (meeting.wait(), df.count())[1]))
+    monkeypatch.setattr(training.boosting, "grow", lambda train, valid, folder: (meeting.wait(), train.count(), valid.count()))
+    table = rows.drop("features", "weight")
+    fitted = training._fit_both(table, table, table.where("TARGET = 1"), str(tmp_path))
+    assert (fitted.logistic, fitted.best, fitted.growth) == (1500, 1500, table.where("TARGET = 1").count())
