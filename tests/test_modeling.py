@@ -55,6 +55,13 @@ def test_growth_stops_when_patience_is_over(rows, tmp_path):
     assert boosting.early_stopping([(1, 0.5), (2, 0.7), (3, 0.7), (4, 0.6), (5, 0.9)], patience=2) == (2, 4)
 
 
+def test_no_tree_is_grown_after_the_last_one_that_counts(rows, tmp_path, monkeypatch):
+    grown, grow_tree = [], boosting._grow_tree
+    monkeypatch.setattr(boosting, "_grow_tree", lambda *args: grown.append(args[2]) or grow_tree(*args))
+    _, _, aucs = boosting.grow(rows.where("SK_ID_CURR % 2 = 0"), rows.where("SK_ID_CURR % 2 = 1"), str(tmp_path), patience=3, max_trees=40, params={"maxDepth": 2})
+    assert grown == list(range(len(aucs)))
+
+
 def test_a_tree_takes_one_job_for_each_of_its_levels(spark, rows, tmp_path):
     jobs = []
     for trees in (2, 8):
